@@ -19,7 +19,9 @@ from barflow.functions.aggregates import (first_by_time, is_real, last_by_time,
 from barflow.functions.returns import valid_close
 from barflow.functions.time import utc_day
 
-BY_SYMBOL = Window.partitionBy("symbol").orderBy("trade_date")
+def by_symbol():
+    """A symbol's days in date order."""
+    return Window.partitionBy("symbol").orderBy("trade_date")
 
 
 def daily_bars(bars: DataFrame, with_volume: bool = False) -> DataFrame:
@@ -36,14 +38,14 @@ def daily_bars(bars: DataFrame, with_volume: bool = False) -> DataFrame:
 
 def with_previous(daily: DataFrame) -> DataFrame:
     """Adds prev_close (previous kept day) and daily_return."""
-    prev = F.lag("day_close").over(BY_SYMBOL)
+    prev = F.lag("day_close").over(by_symbol())
     return (daily.withColumn("prev_close", prev)
             .withColumn("daily_return",
                         (F.col("day_close") - F.col("prev_close")) / F.col("prev_close")))
 
 
 def _rows(n_back: int, n_fwd: int = 0):
-    return BY_SYMBOL.rowsBetween(-n_back, n_fwd)
+    return by_symbol().rowsBetween(-n_back, n_fwd)
 
 
 def moving_averages(daily: DataFrame, spans=(5, 20)) -> DataFrame:
@@ -68,7 +70,7 @@ def bollinger(daily: DataFrame, n: int = 20, width: float = 2.0) -> DataFrame:
 
 def rolling_volatility(daily: DataFrame, n: int = 20) -> DataFrame:
     """Sample deviation of the last ``n`` daily log returns."""
-    r = F.log(F.col("day_close") / F.lag("day_close").over(BY_SYMBOL))
+    r = F.log(F.col("day_close") / F.lag("day_close").over(by_symbol()))
     w = _rows(n - 1)
     return (daily.withColumn("_r", r)
             .withColumn("vol_20d" if n == 20 else f"vol_{n}d",
@@ -77,7 +79,7 @@ def rolling_volatility(daily: DataFrame, n: int = 20) -> DataFrame:
 
 
 def range_breakouts(daily: DataFrame, n: int = 20) -> DataFrame:
-    w = BY_SYMBOL.rowsBetween(-n, -1)
+    w = by_symbol().rowsBetween(-n, -1)
     d = (daily.withColumn("_n", F.count(F.lit(1)).over(w))
          .withColumn("prior_high", F.max("day_high").over(w))
          .withColumn("prior_low", F.min("day_low").over(w))
@@ -102,7 +104,7 @@ def max_drawdown(daily: DataFrame) -> DataFrame:
     Running maxima are non-decreasing, so the days sharing one running-max
     value form a run whose first day is the peak.
     """
-    running = F.max("day_close").over(BY_SYMBOL.rowsBetween(Window.unboundedPreceding, 0))
+    running = F.max("day_close").over(by_symbol().rowsBetween(Window.unboundedPreceding, 0))
     d = (daily.withColumn("_peak", running)
          .withColumn("_dd", (F.col("_peak") - F.col("day_close")) / F.col("_peak"))
          .withColumn("_peak_date", F.min("trade_date").over(Window.partitionBy("symbol", "_peak"))))

@@ -12,7 +12,6 @@ from barflow.operators import recursive
 from barflow.operators.candles import resample, weekly_candles as _weekly
 from barflow.operators.movers import movers, period_prices
 from barflow.plans.common import begin, history, table
-from barflow.schemas import CATEGORIES
 
 
 def _daily(spark, tables_dir, with_volume=False) -> DataFrame:
@@ -88,7 +87,7 @@ def intraday_resample(spark: SparkSession, tables_dir: str, width_minutes: int =
 def weekly_top_movers(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Top weekly gainers and losers per category, Monday-to-Sunday weeks."""
     begin(spark)
-    m = movers(history(spark, tables_dir), CATEGORIES, False, k, period="week")
+    m = movers(history(spark, tables_dir), None, False, k, period="week")
     return m.select("symbol", "category", "week_start",
                     F.col("open_price").alias("week_open"),
                     F.col("close_price").alias("week_close"),

@@ -1,68 +1,20 @@
-"""Reference SQL (DuckDB dialect, UTC) stating what the marts return.
+"""Reference SQL (DuckDB) stating what the marts return.
 
-Written with windows and ``first``/``last`` over ordered rows, so that it
-checks the aggregate form of the Spark plans independently.
-
-DuckDB does not recognise every NaN bit pattern in ``isnan`` or in
-comparisons, so NaN is tested through its text form.
+Written with ordered ``first``/``last`` aggregates and rank windows, so it
+checks the Spark plans' ordered-aggregate form independently.
 """
 
+from barflow.plans.sql_parts import SESSION_CATS, candles_sql, movers_sql
 
-def nan(x: str) -> str:
-    """DuckDB test for NaN that holds for every NaN bit pattern."""
-    return f"(lower(CAST({x} AS VARCHAR)) LIKE '%nan%')"
-
-
-def real(x: str) -> str:
-    """Neither NULL nor NaN."""
-    return f"({x} IS NOT NULL AND NOT {nan(x)})"
-
+DAILY_CANDLES_SQL = candles_sql("session_history")
 
-def finite(x: str) -> str:
-    return f"({real(x)} AND abs({x}) < 'Infinity'::DOUBLE)"
+TOP_MOVERS_SQL = movers_sql("session_history", SESSION_CATS, weekdays=True)
 
+CRYPTO_TOP_MOVERS_SQL = movers_sql("crypto_history", "'crypto_currency'", weekdays=False)
 
-DAILY_CANDLES_SQL = f"""
-SELECT symbol, CAST("timestamp" AS DATE) AS trade_date,
-       CASE WHEN bool_or({nan('low')}) THEN 'NaN'::DOUBLE ELSE min(low) END AS day_low,
-       CASE WHEN bool_or({nan('high')}) THEN 'NaN'::DOUBLE ELSE max(high) END AS day_high,
-       first(open ORDER BY "timestamp", seq, open NULLS LAST) AS day_open,
-       last(close ORDER BY "timestamp", seq, close NULLS FIRST) AS day_close,
-       sum(volume) AS total_volume
+STAGED_BARS_SQL = """
+SELECT "timestamp" AS ts, symbol, CAST(open AS DOUBLE) AS open, CAST(high AS DOUBLE) AS high,
+       CAST(low AS DOUBLE) AS low, CAST(close AS DOUBLE) AS close,
+       CAST(volume AS DOUBLE) AS volume, category, seq
 FROM session_history
-GROUP BY 1, 2
 """
-
-_MOVERS_SQL = """
-WITH prices AS (
-  SELECT symbol, CAST("timestamp" AS DATE) AS trade_day,
-         first(open ORDER BY "timestamp", seq, open NULLS LAST) AS open_price,
-         last(close ORDER BY "timestamp", seq, close NULLS FIRST) AS close_price,
-         list(DISTINCT category) AS cats
-  FROM {table} GROUP BY 1, 2
-), per_cat AS (
-  SELECT symbol, unnest(cats) AS category, trade_day, open_price, close_price,
-         (close_price - open_price) / open_price AS return_pct
-  FROM prices
-  WHERE {real_open} AND open_price > 0 AND {real_close}
-), ranked AS (
-  SELECT *,
-    rank() OVER (PARTITION BY trade_day, category ORDER BY return_pct DESC) AS gain_rank,
-    rank() OVER (PARTITION BY trade_day, category ORDER BY return_pct ASC) AS loss_rank
-  FROM per_cat
-  WHERE {finite_ret} AND category IN ({cats}) {day_filter}
-)
-SELECT symbol, category, trade_day, open_price, close_price, return_pct,
-       CAST(gain_rank AS BIGINT) AS gain_rank, CAST(loss_rank AS BIGINT) AS loss_rank
-FROM ranked WHERE gain_rank <= 5 OR loss_rank <= 5
-"""
-
-TOP_MOVERS_SQL = _MOVERS_SQL.format(
-    table="session_history", real_open=real("open_price"),
-    real_close=real("close_price"), finite_ret=finite("return_pct"),
-    cats="'stocks', 'etfs', 'currencies', 'indices'",
-    day_filter="AND isodow(trade_day) BETWEEN 1 AND 5")
-
-CRYPTO_TOP_MOVERS_SQL = _MOVERS_SQL.format(
-    table="crypto_history", real_open=real("open_price"),
-    real_close=real("close_price"), finite_ret=finite("return_pct"), cats="'crypto_currency'", day_filter="")
