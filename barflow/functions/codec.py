@@ -37,13 +37,15 @@ def _field_is(text: Column, field: str, token_pattern: str) -> Column:
     return text.rlike(r'"' + field + r'"\s*:\s*' + token_pattern)
 
 
-def decode_fields(text) -> list[Column]:
+def decode_fields(text, float32: bool = False) -> list[Column]:
     """Seven typed payload fields parsed from message text.
 
     Parsing is permissive: broken text or a non-object gives all NULLs, and
     a field of the wrong JSON type gives NULL for that field alone. Bare
     ``NaN`` and ``Infinity`` are accepted as numbers, but the same words in
     quotes are strings and so NULL, as is a symbol that is not a string.
+    Measures are 64-bit; ``float32`` rounds them through 32-bit floats, as
+    consumers that declare single-precision fields store them.
     """
     t = _c(text)
     d = F.from_json(t, PAYLOAD_SCHEMA)
@@ -55,8 +57,10 @@ def decode_fields(text) -> list[Column]:
         x = d[m]
         special = F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
         bare = _field_is(t, m, r"[-+]?(NaN|Infinity)")
-        out.append(F.when(special & ~bare, F.lit(None).cast("double"))
-                   .otherwise(x).alias(m))
+        v = F.when(special & ~bare, F.lit(None).cast("double")).otherwise(x)
+        if float32:
+            v = v.cast("float").cast("double")
+        out.append(v.alias(m))
     return out
 
 
