@@ -37,6 +37,23 @@ def _field_is(text: Column, field: str, token_pattern: str) -> Column:
     return text.rlike(r'"' + field + r'"\s*:\s*' + token_pattern)
 
 
+def parse_payload(text) -> Column:
+    """The payload struct parsed from message text (fields not yet checked)."""
+    return F.from_json(_c(text), PAYLOAD_SCHEMA)
+
+
+def with_decoded(df, text_col: str, float32: bool = False, keep=None):
+    """``df`` with the seven decoded fields added from its ``text_col``.
+
+    The JSON is parsed once into its own column, and the typed fields read
+    from that; Catalyst keeps the two projections apart because the parse is
+    not cheap, so each record is parsed a single time.
+    """
+    keep = list(keep if keep is not None else df.columns)
+    parsed = df.withColumn("_payload", parse_payload(text_col))
+    return parsed.select(*keep, *payload_fields(F.col("_payload"), F.col(text_col), float32))
+
+
 def decode_fields(text, float32: bool = False) -> list[Column]:
     """Seven typed payload fields parsed from message text.
 
@@ -47,8 +64,11 @@ def decode_fields(text, float32: bool = False) -> list[Column]:
     Measures are 64-bit; ``float32`` rounds them through 32-bit floats, as
     consumers that declare single-precision fields store them.
     """
-    t = _c(text)
-    d = F.from_json(t, PAYLOAD_SCHEMA)
+    return payload_fields(parse_payload(text), _c(text), float32)
+
+
+def payload_fields(d: Column, t: Column, float32: bool = False) -> list[Column]:
+    """Typed fields of a parsed payload ``d`` of message text ``t``."""
     symbol = F.when(d["symbol"].isNotNull() & _field_is(t, "symbol", '"'),
                     d["symbol"])
     out = [symbol.alias("symbol"),
