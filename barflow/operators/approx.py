@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from barflow.functions.aggregates import is_real
 from barflow.functions.time import utc_day
-from barflow.operators.messages import decode_with_meta, lag_seconds
+from barflow.operators.messages import decode_messages_with_broker, lag_seconds
+from barflow.session import checkpoint_dir
 
 # HLL sketch size (log2 of buckets): relative error about 1.04 / 2**7.
 HLL_LG_K = 14
@@ -46,7 +47,7 @@ def volume_percentiles(bars: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Da
 
 def lag_quantiles(msgs: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median, 95th and 99th percentile of delivery lag per topic."""
-    d = decode_with_meta(msgs).where(F.col("timestamp").isNotNull())
+    d = decode_messages_with_broker(msgs).where(F.col("timestamp").isNotNull())
     q = F.percentile_approx("_lag", [0.5, 0.95, 0.99], accuracy)
     return (d.withColumn("_lag", lag_seconds())
             .groupBy("topic")
@@ -65,6 +66,9 @@ def heavy_hitters(msgs: DataFrame, min_share: float = 0.01) -> DataFrame:
     counts = (msgs.where(F.col("key").isNotNull())
               .groupBy(F.col("key").cast("string").alias("symbol"))
               .agg(F.count(F.lit(1)).alias("approx_messages")))
+    # One row per key: kept so that the total and the cut read it, not the log.
+    checkpoint_dir(msgs.sparkSession)
+    counts = counts.checkpoint(eager=True)
     total = counts.agg(F.sum("approx_messages")).first()[0] or 0
     return (counts.withColumn("share", F.col("approx_messages") / F.lit(float(total)))
             .where(F.col("share") >= min_share)

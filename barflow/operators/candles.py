@@ -53,16 +53,28 @@ def daily_candles(bars: DataFrame, by_category: bool = False,
 
 
 def weekly_candles(bars: DataFrame) -> DataFrame:
-    """One candle per symbol and Monday-to-Sunday UTC week."""
-    b = bars.withColumn("_day", utc_day("timestamp")).withColumn(
-        "week_start", week_start("_day"))
-    return (b.groupBy("symbol", "week_start")
-            .agg(first_by_time("open").alias("open"),
-                 last_by_time("close").alias("close"),
+    """One candle per symbol and Monday-to-Sunday UTC week.
+
+    A rollup of daily candles: bars reduce to one row per symbol-day (with
+    the ordering keys of the day's first and last bar), and the week
+    combines at most seven such rows. The distinct day count becomes a
+    plain row count, with no row replication.
+    """
+    first_key = F.min(F.struct("timestamp", "seq")).alias("_fk")
+    last_key = F.max(F.struct("timestamp", "seq")).alias("_lk")
+    daily = (bars.withColumn("_day", utc_day("timestamp"))
+             .groupBy("symbol", "_day")
+             .agg(first_by_time("open").alias("open"), last_by_time("close").alias("close"),
+                  nan_max("high").alias("high"), nan_min("low").alias("low"),
+                  nan_sum("volume").alias("volume"), first_key, last_key))
+    return (daily.withColumn("week_start", week_start("_day"))
+            .groupBy("symbol", "week_start")
+            .agg(F.min_by("open", "_fk").alias("open"),
                  nan_max("high").alias("high"),
                  nan_min("low").alias("low"),
+                 F.max_by("close", "_lk").alias("close"),
                  nan_sum("volume").alias("volume"),
-                 F.count_distinct("_day").alias("trading_days"))
+                 F.count(F.lit(1)).alias("trading_days"))
             .select("symbol", "week_start", "open", "high", "low", "close",
                     "volume", "trading_days"))
 

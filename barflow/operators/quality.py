@@ -158,13 +158,23 @@ def late_bar_report(bars: DataFrame, cutoff_minutes: int = 0) -> DataFrame:
 
 
 def symbol_activity_summary(bars: DataFrame) -> DataFrame:
-    return (bars.groupBy("symbol", "category")
-            .agg(F.min("timestamp").alias("first_bar"),
-                 F.max("timestamp").alias("last_bar"),
-                 F.count_distinct(utc_day("timestamp")).alias("active_days"),
-                 F.count(F.lit(1)).alias("bars"),
-                 F.count_distinct("timestamp").alias("distinct_times"),
-                 F.max("landed_at").alias("last_landed")))
+    """Activity profile per symbol and category, as a staged rollup.
+
+    Rows collapse to one per bar time, then one per day, then one per
+    symbol: each stage shuffles narrow, already-reduced rows, where a plain
+    aggregate with two distinct counts would replicate every input row.
+    """
+    per_time = (bars.groupBy("symbol", "category", "timestamp")
+                .agg(F.count(F.lit(1)).alias("_n"), F.max("landed_at").alias("_landed")))
+    per_day = (per_time.groupBy("symbol", "category", utc_day("timestamp").alias("_day"))
+               .agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"),
+                    F.sum("_n").alias("_n"), F.count("timestamp").alias("_times"),
+                    F.max("_landed").alias("_landed")))
+    return (per_day.groupBy("symbol", "category")
+            .agg(F.min("_first").alias("first_bar"), F.max("_last").alias("last_bar"),
+                 F.count("_day").alias("active_days"), F.sum("_n").cast("long").alias("bars"),
+                 F.sum("_times").cast("long").alias("distinct_times"),
+                 F.max("_landed").alias("last_landed")))
 
 
 def feed_gap_report(bars: DataFrame) -> DataFrame:

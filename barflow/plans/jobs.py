@@ -1,9 +1,16 @@
 """Scheduled jobs: exports, candle and movers refreshes, table upkeep.
 
-Each job works on day-partitioned stores. Called as ``(spark,
-tables_dir)``, a job first stages the tables it maintains from
-``tables_dir`` into fresh stores of the warehouse (the given folder is
-never written), runs, and returns the maintained table read back.
+Each job has two forms:
+
+* ``*_in_place(spark, ..., paths, day)`` -- the job a deployment
+  schedules. It runs on existing day-partitioned stores and reads and
+  writes only the days it owns (one day of history, one day of candles,
+  the lookback days of movers), so its cost follows the day, not the
+  table.
+* ``name(spark, tables_dir)`` -- the same job over tables held as flat
+  files: the tables it maintains are first staged into fresh stores of the
+  warehouse (``tables_dir`` is never written), the in-place job runs, and
+  the maintained table is returned read back.
 
 The run date ``as_of`` defaults to the latest UTC day holding a bar in the
 hot table; retention's ``now`` to the newest bar time; compaction's
@@ -64,19 +71,26 @@ def export_crypto_day(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
     return stores.read_history(spark, path, "crypto_history")
 
 
+def session_day_in_place(spark: SparkSession, hot: DataFrame, history_path: str,
+                         candle_path: str, day) -> None:
+    """Archive ``day``'s session bars, then replace that day's candles."""
+    day = as_date(day)
+    stores.export_day(spark, hot, history_path, day, SESSION_CATEGORIES)
+    fresh = daily_candles(spark.read.parquet(history_path)
+                          .where(F.col(BAR_DAY) == F.lit(day)).select(*HISTORY_COLUMNS))
+    replace_days(spark, fresh.select(*CANDLE_COLUMNS), candle_path, "trade_date",
+                 empty_days=[day], cluster_by=["symbol"])
+
+
 def session_daily_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Archive today's session bars, then replace today's candles."""
     begin(spark)
     hot = table(spark, tables_dir, "landed_bars")
     day = _as_of(hot, as_of)
     hist_path = _stage_history(spark, tables_dir, "session_history")
-    stores.export_day(spark, hot, hist_path, day, SESSION_CATEGORIES)
-    fresh = daily_candles(spark.read.parquet(hist_path)
-                          .where(F.col(BAR_DAY) == F.lit(day)).select(*HISTORY_COLUMNS))
     candle_path = _stage_mart(spark, table(spark, tables_dir, "candle_board"),
                               "candle_board", "trade_date", ["symbol"])
-    replace_days(spark, fresh.select(*CANDLE_COLUMNS), candle_path, "trade_date",
-                 empty_days=[day], cluster_by=["symbol"])
+    session_day_in_place(spark, hot, hist_path, candle_path, day)
     return stores.read_store(spark, candle_path, CANDLE_COLUMNS, CANDLE_SCHEMA)
 
 
@@ -88,39 +102,61 @@ def _refresh_movers(spark, board_path: str, new: DataFrame, window_start: dt.dat
                  cluster_by=["category"])
 
 
+def _since(start: dt.date):
+    return F.col("timestamp") >= F.lit(
+        dt.datetime(start.year, start.month, start.day)).cast("timestamp_ntz").cast("timestamp")
+
+
+def movers_refresh_in_place(spark: SparkSession, history: DataFrame, board_path: str,
+                            as_of, lookback_days: int = LOOKBACK_DAYS) -> None:
+    """Recompute session movers from ``as_of - lookback_days`` on; replace those days."""
+    start = as_date(as_of) - dt.timedelta(days=lookback_days)
+    _refresh_movers(spark, board_path, session_movers(history.where(_since(start))), start)
+
+
 def movers_refresh_job(spark: SparkSession, tables_dir: str, as_of=None,
                        lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Recompute session movers for the lookback window and replace its days."""
     begin(spark)
     day = _as_of(table(spark, tables_dir, "landed_bars"), as_of)
-    start = day - dt.timedelta(days=lookback_days)
-    hist = table(spark, tables_dir, "session_history")
-    new = session_movers(hist.where(F.col("timestamp") >= F.lit(
-        dt.datetime(start.year, start.month, start.day)).cast("timestamp_ntz").cast("timestamp")))
     old = table(spark, tables_dir, "mover_board").where(
         F.col("category").isin(list(SESSION_CATEGORIES)))
     board = _stage_mart(spark, old, "top_movers", "trade_day", ["category"])
-    _refresh_movers(spark, board, new, start)
+    movers_refresh_in_place(spark, table(spark, tables_dir, "session_history"), board,
+                            day, lookback_days)
     return stores.read_store(spark, board, MOVER_COLUMNS, MOVER_SCHEMA)
 
 
+def crypto_day_in_place(spark: SparkSession, hot: DataFrame, history_path: str,
+                        board_path: str, as_of) -> None:
+    """Archive the day before ``as_of`` of crypto, then refresh crypto movers."""
+    start = as_date(as_of) - dt.timedelta(days=1)
+    stores.export_day(spark, hot, history_path, start, (CRYPTO,))
+    hist = (spark.read.parquet(history_path).where(F.col(BAR_DAY) >= F.lit(start))
+            .select(*HISTORY_COLUMNS))
+    _refresh_movers(spark, board_path, crypto_movers(hist), start)
+
+
 def crypto_daily_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Archive yesterday's crypto bars, then refresh crypto movers from it."""
     begin(spark)
     hot = table(spark, tables_dir, "landed_bars")
     day = _as_of(hot, as_of)
-    start = day - dt.timedelta(days=1)
     hist_path = _stage_history(spark, tables_dir, "crypto_history")
-    stores.export_day(spark, hot, hist_path, start, (CRYPTO,))
-    hist = (spark.read.parquet(hist_path).where(F.col(BAR_DAY) >= F.lit(start))
-            .select(*HISTORY_COLUMNS))
-    new = crypto_movers(hist)
     old = table(spark, tables_dir, "mover_board").where(F.col("category") == CRYPTO)
     board = _stage_mart(spark, old, "crypto_top_movers", "trade_day", ["category"])
-    _refresh_movers(spark, board, new, start)
+    crypto_day_in_place(spark, hot, hist_path, board, day)
     return stores.read_store(spark, board, MOVER_COLUMNS, MOVER_SCHEMA)
 
 
+def merge_movers_in_place(spark: SparkSession, history: DataFrame, board_path: str,
+                          as_of, lookback_days: int = LOOKBACK_DAYS) -> None:
+    """Upsert session movers from ``as_of - lookback_days`` on into the board."""
+    start = as_date(as_of) - dt.timedelta(days=lookback_days)
+    merge_into(spark, board_path, session_movers(history.where(_since(start))),
+               ["symbol", "trade_day", "category"], "trade_day")
+
+
 def merge_movers_board(spark: SparkSession, tables_dir: str, as_of=None,
                        lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Upsert recomputed session movers on (symbol, trade_day, category).
@@ -130,14 +166,11 @@ def merge_movers_board(spark: SparkSession, tables_dir: str, as_of=None,
     """
     begin(spark)
     day = _as_of(table(spark, tables_dir, "landed_bars"), as_of)
-    start = day - dt.timedelta(days=lookback_days)
-    hist = table(spark, tables_dir, "session_history")
-    new = session_movers(hist.where(F.col("timestamp") >= F.lit(
-        dt.datetime(start.year, start.month, start.day)).cast("timestamp_ntz").cast("timestamp")))
     old = table(spark, tables_dir, "mover_board").where(
         F.col("category").isin(list(SESSION_CATEGORIES)))
     board = _stage_mart(spark, old, "top_movers", "trade_day", ["category"])
-    merge_into(spark, board, new, ["symbol", "trade_day", "category"], "trade_day")
+    merge_movers_in_place(spark, table(spark, tables_dir, "session_history"), board, day,
+                          lookback_days)
     return stores.read_store(spark, board, MOVER_COLUMNS, MOVER_SCHEMA)
 
 
