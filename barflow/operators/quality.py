@@ -96,26 +96,37 @@ def invalid_bar_rows(bars: DataFrame) -> DataFrame:
 
 
 def duplicate_bar_report(bars: DataFrame) -> DataFrame:
-    """How a bar table repeats bars, per symbol, category and day."""
+    """How a bar table repeats bars, per symbol, category and day.
+
+    A staged rollup instead of four distinct counts over raw rows: rows
+    collapse to distinct stored rows (copies merge map-side), then to
+    distinct (time, values) tuples, then to bar times; distinct seqs come
+    from their own narrow aggregate. Each stage shuffles reduced rows.
+    """
     keys = ["symbol", "category", "bar_day"]
     b = bars.withColumn("bar_day", utc_day("timestamp"))
-    tuple_cols = ["timestamp"] + MEASURES
-    counts = (b.groupBy(*keys)
-              .agg(F.count(F.lit(1)).alias("rows"),
-                   null_safe_distinct_count(*b.columns).alias("_rows_distinct"),
-                   F.count_distinct("timestamp").alias("minute_keys"),
-                   null_safe_distinct_count("seq").alias("_seqs"),
-                   null_safe_distinct_count(*tuple_cols).alias("_tuples")))
-    revised = (b.groupBy(*keys, "timestamp")
-               .agg(null_safe_distinct_count(*MEASURES).alias("_variants"))
-               .groupBy(*keys)
-               .agg(_count_if(F.col("_variants") > 1).alias("revised")))
-    return (counts.join(revised, keys, "left")
+    other = [c for c in b.columns if c not in keys + ["timestamp"] + MEASURES]
+    stored = (b.groupBy(*keys, "timestamp", *MEASURES, *other)
+              .agg(F.count(F.lit(1)).alias("_copies")))
+    tuples = (stored.groupBy(*keys, "timestamp", *MEASURES)
+              .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_stored")))
+    times = (tuples.groupBy(*keys, "timestamp")
+             .agg(F.sum("_rows").alias("_rows"), F.sum("_stored").alias("_stored"),
+                  F.count(F.lit(1)).alias("_tuples")))
+    per_day = (times.groupBy(*keys)
+               .agg(F.sum("_rows").cast("long").alias("rows"),
+                    F.sum("_stored").cast("long").alias("_distinct_rows"),
+                    F.count(F.lit(1)).alias("minute_keys"),
+                    F.sum("_tuples").cast("long").alias("_tuples"),
+                    _count_if(F.col("_tuples") > 1).alias("revised")))
+    seqs = (b.groupBy(*keys, "seq").agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("_seqs")))
+    return (per_day.join(seqs, keys)
             .select(*keys, "rows",
-                    (F.col("rows") - F.col("_rows_distinct")).alias("stored_twice"),
-                    F.col("minute_keys").cast("long"),
+                    (F.col("rows") - F.col("_distinct_rows")).alias("stored_twice"),
+                    "minute_keys",
                     (F.col("_seqs") - F.col("_tuples")).alias("resent"),
-                    F.coalesce("revised", F.lit(0)).cast("long").alias("revised")))
+                    "revised"))
 
 
 def resolve_revised_bars(bars: DataFrame) -> DataFrame:

@@ -46,9 +46,15 @@ def latest_day(df: DataFrame, ts: str = "timestamp",
     value reaches the driver.
     """
     lo = dt.datetime(floor.year, floor.month, floor.day)
-    r = (df.where(F.col(ts) >= F.lit(lo).cast("timestamp_ntz").cast("timestamp"))
-         .agg(F.max(F.to_date(ts))).first()[0])
-    return r
+    # The plain maximum can be answered from Parquet footers; the filtered
+    # one is needed only when nothing is newer than the floor.
+    top = df.agg(F.max(ts)).first()[0]
+    if top is None:
+        return None
+    if top.replace(tzinfo=None) >= lo:
+        return top.date()
+    return (df.where(F.col(ts) >= F.lit(lo).cast("timestamp_ntz").cast("timestamp"))
+            .agg(F.max(F.to_date(ts))).first()[0])
 
 
 def latest_instant(df: DataFrame, ts: str = "timestamp"):

@@ -35,6 +35,7 @@ def build_session(master: str | None = None, app_name: str = "barflow",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        "spark.sql.parquet.aggregatePushdown": "true",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:

@@ -47,7 +47,7 @@ def write_full(df: DataFrame, path: str, partition_col: str | None = None,
     cluster columns first, so each file covers a narrow key range and a
     large day is split across many tasks rather than one.
     """
-    if partition_col and by_range:
+    if partition_col and (by_range or cluster_by):
         df = df.repartitionByRange(partition_col, *(cluster_by or []))
     elif partition_col:
         df = df.repartition(partition_col)
@@ -71,7 +71,10 @@ def replace_days(spark: SparkSession, df: DataFrame, path: str,
 
     Days not named anywhere stay exactly as they were.
     """
-    w = _ordered(df.repartition(partition_col), partition_col, cluster_by)
+    # Range partitioning on (day, cluster columns) splits a large day over
+    # many tasks while keeping each file's key range narrow.
+    w = _ordered(df.repartitionByRange(partition_col, *(cluster_by or [])),
+                 partition_col, cluster_by)
     (w.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     days = sorted({_as_date(d) for d in empty_days})
