@@ -12,7 +12,6 @@ cluster they name shared storage:
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,12 +54,13 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for lineage cuts, read from ``spark.checkpoint.dir``.
 
-    Only when the session names none (local runs and tests) is a private
-    folder created and registered.
+    Only when the session names none is a folder chosen, under the
+    warehouse root (shared storage wherever the warehouse is), and
+    registered for the session.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        d = tempfile.mkdtemp(prefix="barflow-ckpt-")
+        d = f"{warehouse_dir(spark).rstrip('/')}/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)
     return d
