@@ -135,9 +135,11 @@ def realized_volatility(bars: DataFrame) -> DataFrame:
             .where(F.col("n_returns") >= 1))
 
 
-def vwap(bars: DataFrame) -> DataFrame:
+def vwap(bars: DataFrame, day=None) -> DataFrame:
+    """Volume-weighted close per symbol and day (UTC unless ``day`` given)."""
     b = bars.where(is_real("close") & is_real("volume"))
-    return (b.groupBy("symbol", utc_day("timestamp").alias("trade_date"))
+    d = utc_day("timestamp") if day is None else day
+    return (b.groupBy("symbol", d.alias("trade_date"))
             .agg(F.sum("volume").alias("total_volume"),
                  F.sum(F.col("close") * F.col("volume")).alias("_pv"))
             .select("symbol", "trade_date", "total_volume",
@@ -183,3 +185,24 @@ def category_index(returns: DataFrame, base: float = 100.0) -> DataFrame:
     level = F.aggregate(growth, F.lit(base), lambda acc, x: acc * x)
     return daily.withColumn("index_level", level).select(
         "category", "trade_date", "members", "mean_return", "index_level")
+
+
+def gap_fills(daily: DataFrame) -> DataFrame:
+    """Gap days per symbol and how many were filled the same day.
+
+    A gap is a day whose real open differs from the previous kept close;
+    it is filled when the day's low (for an up gap) or high (for a down
+    gap) reaches the previous close.
+    """
+    d = with_previous(daily).where(F.col("prev_close").isNotNull() & is_real("day_open")
+                                   & (F.col("day_open") != F.col("prev_close")))
+    up = F.col("day_open") > F.col("prev_close")
+    filled = F.when(up, F.col("day_low") <= F.col("prev_close")).otherwise(
+        F.col("day_high") >= F.col("prev_close"))
+    gap = F.abs(F.col("day_open") - F.col("prev_close")) / F.col("prev_close")
+    return (d.groupBy("symbol")
+            .agg(F.count(F.lit(1)).alias("gaps"),
+                 F.count(F.when(filled, 1)).alias("filled"),
+                 F.avg(gap).alias("mean_abs_gap"))
+            .withColumn("fill_rate", F.col("filled") / F.col("gaps"))
+            .select("symbol", "gaps", "filled", "fill_rate", "mean_abs_gap"))

@@ -130,3 +130,28 @@ def session_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("symbol", "category", "session_day", "covered_minutes",
                     (F.col("covered_minutes") / F.lit(float(SESSION_MINUTES))).alias("coverage"),
                     "bars"))
+
+
+def session_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume-weighted close of stocks and funds over the New York session only.
+
+    Pre- and post-market minutes and weekends are left out, which is the
+    VWAP execution desks benchmark against. One row per symbol and New
+    York session day with real close and volume.
+    """
+    begin(spark)
+    h = (history(spark, tables_dir)
+         .where(F.col("category").isin("stocks", "etfs") & us_market_open("timestamp")))
+    return dl.vwap(h, day=F.to_date(F.from_utc_timestamp("timestamp", NEW_YORK))).withColumnRenamed(
+        "trade_date", "session_day")
+
+
+def gap_fill_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each symbol's overnight gaps close within the same day.
+
+    A gap day opens away from the previous close; it is filled when the
+    day's range reaches back to that close. One row per symbol with at
+    least one gap: gaps, filled, fill_rate, and the mean absolute gap.
+    """
+    begin(spark)
+    return dl.gap_fills(_daily(spark, tables_dir))

@@ -206,3 +206,25 @@ WHERE category IN ('stocks', 'etfs') AND isodow({_NY}) <= 5
   AND hour({_NY}) * 60 + minute({_NY}) >= 570 AND hour({_NY}) * 60 + minute({_NY}) < 960
 GROUP BY 1, 2, 3
 """
+
+SESSION_VWAP_SQL = f"""
+SELECT symbol, CAST({_NY} AS DATE) AS session_day, sum(volume) AS total_volume,
+       CASE WHEN sum(volume) <> 0 THEN sum(close * volume) / sum(volume) END AS vwap
+FROM {HISTORY} h
+WHERE category IN ('stocks', 'etfs') AND {real('close')} AND {real('volume')}
+  AND isodow({_NY}) <= 5
+  AND hour({_NY}) * 60 + minute({_NY}) >= 570 AND hour({_NY}) * 60 + minute({_NY}) < 960
+GROUP BY 1, 2
+"""
+
+GAP_FILL_REPORT_SQL = f"""
+WITH {KEPT_DAILY}, g AS (
+  SELECT *, CASE WHEN day_open > prev_close THEN day_low <= prev_close
+                 ELSE day_high >= prev_close END AS filled
+  FROM prev
+  WHERE prev_close IS NOT NULL AND {real('day_open')} AND day_open <> prev_close)
+SELECT symbol, count(*) AS gaps, count(*) FILTER (WHERE filled) AS filled,
+       count(*) FILTER (WHERE filled) / count(*) AS fill_rate,
+       avg(abs(day_open - prev_close) / prev_close) AS mean_abs_gap
+FROM g GROUP BY 1
+"""
