@@ -61,8 +61,7 @@ def day_bounds(day: dt.date | str) -> tuple[Column, Column]:
     d = as_date(day)
     start = dt.datetime(d.year, d.month, d.day)
     end = start + dt.timedelta(days=1)
-    return (F.lit(start).cast("timestamp_ntz").cast("timestamp"),
-            F.lit(end).cast("timestamp_ntz").cast("timestamp"))
+    return ts_literal(start), ts_literal(end)
 
 
 def on_day(ts, day) -> Column:
@@ -91,9 +90,22 @@ def as_timestamp(value) -> dt.datetime:
     return dt.datetime.fromisoformat(str(value))
 
 
+def epoch_micros(value) -> int:
+    """Microseconds since the epoch of a naive UTC datetime (or date)."""
+    t = as_timestamp(value)
+    if t.tzinfo is not None:
+        t = t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return (t - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+
+
 def ts_literal(value) -> Column:
-    """A UTC instant literal from a naive UTC datetime."""
-    return F.lit(as_timestamp(value)).cast("timestamp_ntz").cast("timestamp")
+    """A UTC instant literal from a naive UTC datetime.
+
+    Built from epoch microseconds, so neither the session zone nor the
+    Python process's zone shifts it; Catalyst folds it to a constant that
+    reaches the Parquet scan.
+    """
+    return F.timestamp_micros(F.lit(epoch_micros(value)))
 
 
 def epoch_seconds(ts) -> Column:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.functions.time import ts_literal
 from barflow.session import new_run_dir, use_utc
 from barflow.sinks.tables import write_full
 from barflow.sources.tables import read_table
@@ -48,14 +49,21 @@ def latest_day(df: DataFrame, ts: str = "timestamp",
     lo = dt.datetime(floor.year, floor.month, floor.day)
     # The plain maximum can be answered from Parquet footers; the filtered
     # one is needed only when nothing is newer than the floor.
-    top = df.agg(F.max(ts)).first()[0]
+    top = latest_instant(df, ts)
     if top is None:
         return None
-    if top.replace(tzinfo=None) >= lo:
+    if top >= lo:
         return top.date()
-    return (df.where(F.col(ts) >= F.lit(lo).cast("timestamp_ntz").cast("timestamp"))
+    return (df.where(F.col(ts) >= ts_literal(lo))
             .agg(F.max(F.to_date(ts))).first()[0])
 
 
-def latest_instant(df: DataFrame, ts: str = "timestamp"):
-    return df.agg(F.max(ts)).first()[0]
+def latest_instant(df: DataFrame, ts: str = "timestamp") -> dt.datetime | None:
+    """Newest instant of ``ts`` as a naive UTC datetime.
+
+    Read as epoch microseconds, so the driver's local zone plays no part.
+    """
+    micros = df.agg(F.unix_micros(F.max(ts))).first()[0]
+    if micros is None:
+        return None
+    return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)

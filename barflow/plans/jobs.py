@@ -24,15 +24,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.functions.time import as_date
+from barflow.functions.time import as_date, on_or_after_day
 from barflow.operators.candles import daily_candles
 from barflow.operators.movers import crypto_movers, session_movers
 from barflow.plans.common import begin, latest_day, latest_instant, table
 from barflow.schemas import (CANDLE_COLUMNS, CANDLE_SCHEMA, CRYPTO,
-                             HISTORY_COLUMNS, HOT_COLUMNS, MOVER_COLUMNS,
-                             MOVER_SCHEMA, SESSION_CATEGORIES)
+                             HISTORY_COLUMNS, MOVER_COLUMNS, MOVER_SCHEMA,
+                             SESSION_CATEGORIES)
 from barflow.sinks import stores
-from barflow.sinks.tables import BAR_DAY, append, replace_days, write_full
+from barflow.sinks.tables import BAR_DAY, append, replace_days
 
 LOOKBACK_DAYS = 1
 
@@ -103,8 +103,7 @@ def _refresh_movers(spark, board_path: str, new: DataFrame, window_start: dt.dat
 
 
 def _since(start: dt.date):
-    return F.col("timestamp") >= F.lit(
-        dt.datetime(start.year, start.month, start.day)).cast("timestamp_ntz").cast("timestamp")
+    return on_or_after_day("timestamp", start)
 
 
 def movers_refresh_in_place(spark: SparkSession, history: DataFrame, board_path: str,
@@ -206,8 +205,6 @@ def hot_table_retention(spark: SparkSession, tables_dir: str, now=None) -> DataF
     begin(spark)
     hot = table(spark, tables_dir, "landed_bars")
     now = now or latest_instant(hot)
-    if isinstance(now, dt.datetime) and now.tzinfo is not None:
-        now = now.astimezone(dt.timezone.utc).replace(tzinfo=None)
     path = stores.stage_table(spark, hot, "landed_bars", cluster_by=["symbol", "timestamp"])
     stores.expire_hot_rows(spark, path, now)
     return stores.read_hot(spark, path)

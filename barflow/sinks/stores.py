@@ -79,8 +79,10 @@ def expire_hot_rows(spark: SparkSession, hot_path: str, now) -> None:
     the boundary is rewritten with its surviving rows; younger days are not
     touched.
     """
-    now_ts = ts_literal(now)
     now_dt = now if isinstance(now, dt.datetime) else dt.datetime.fromisoformat(str(now))
+    if now_dt.tzinfo is not None:
+        now_dt = now_dt.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    now_ts = ts_literal(now_dt)
     cutoff = now_dt - dt.timedelta(days=1)
     days = store_days(spark, hot_path, BAR_DAY)
     expired = [d for d in days if dt.datetime(d.year, d.month, d.day) + dt.timedelta(days=1) <= cutoff]

@@ -1,8 +1,13 @@
 import os
+import time
 import tempfile
 
 import pytest
 
+# Collected timestamps are rendered in the process zone; compare in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 from barflow.session import build_session
 
 
