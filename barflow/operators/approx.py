@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.aggregates import is_real
+from barflow.functions.codec import value_text
 from barflow.functions.time import utc_day
 from barflow.operators.messages import decode_messages_with_broker, lag_seconds
 from barflow.session import checkpoint_dir
@@ -29,7 +30,7 @@ def approx_distinct_symbols(msgs: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """
     keyed = msgs.where(F.col("key").isNotNull()).select(
         "topic", utc_day("broker_ts").alias("broker_day"),
-        F.col("key").cast("string").alias("_sym"))
+        value_text("key").alias("_sym"))
     return (keyed.groupBy("topic", "broker_day")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("_sym", lg_k)).alias("approx_symbols"),
                  F.count(F.lit(1)).alias("messages")))
@@ -64,7 +65,7 @@ def heavy_hitters(msgs: DataFrame, min_share: float = 0.01) -> DataFrame:
     only keys over the share leave the job.
     """
     counts = (msgs.where(F.col("key").isNotNull())
-              .groupBy(F.col("key").cast("string").alias("symbol"))
+              .groupBy(value_text("key").alias("symbol"))
               .agg(F.count(F.lit(1)).alias("approx_messages")))
     # One row per key: kept so that the total and the cut read it, not the log.
     checkpoint_dir(msgs.sparkSession)
