@@ -45,13 +45,15 @@ def parse_payload(text) -> Column:
 def with_decoded(df, text_col: str, float32: bool = False, keep=None):
     """``df`` with the seven decoded fields added from its ``text_col``.
 
-    The JSON is parsed once into its own column, and the typed fields read
-    from that; Catalyst keeps the two projections apart because the parse is
-    not cheap, so each record is parsed a single time.
+    Each record is parsed once. The JSON goes into its own column (Catalyst
+    keeps an expensive projection apart), and the typed fields come out of
+    a one-row generator over it: a later filter on a decoded field cannot be
+    pushed beneath a generator, so it never re-parses the text.
     """
     keep = list(keep if keep is not None else df.columns)
     parsed = df.withColumn("_payload", parse_payload(text_col))
-    return parsed.select(*keep, *payload_fields(F.col("_payload"), F.col(text_col), float32))
+    fields = F.struct(*payload_fields(F.col("_payload"), F.col(text_col), float32))
+    return parsed.select(*keep, F.inline(F.array(fields)))
 
 
 def decode_fields(text, float32: bool = False) -> list[Column]:

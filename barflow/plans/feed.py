@@ -8,19 +8,24 @@ from pyspark.sql import functions as F
 from barflow.operators import approx, messages, universe, vendor
 from barflow.plans.common import begin, store, table
 from barflow.session import new_run_dir
+from barflow.sources.tables import spread
 from barflow.sinks.tables import write_full
 
 
+def _messages(spark, tables_dir) -> DataFrame:
+    return spread(table(spark, tables_dir, "quote_messages"))
+
+
 def decode_bar_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored record decoded; broken ones as rows of NULLs."""
     begin(spark)
-    return messages.decode_messages(table(spark, tables_dir, "quote_messages"))
+    return messages.decode_messages(_messages(spark, tables_dir))
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that cannot become bars, stored as a rejects table."""
     begin(spark)
-    bad = messages.quarantine(table(spark, tables_dir, "quote_messages"))
+    bad = messages.quarantine(_messages(spark, tables_dir))
     return store(spark, bad, "message_rejects")
 
 
@@ -42,7 +47,7 @@ def message_offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     begin(spark)
-    return messages.lag_report(table(spark, tables_dir, "quote_messages"))
+    return messages.lag_report(_messages(spark, tables_dir))
 
 
 def approx_distinct_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +57,7 @@ def approx_distinct_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     begin(spark)
-    return approx.lag_quantiles(table(spark, tables_dir, "quote_messages"))
+    return approx.lag_quantiles(_messages(spark, tables_dir))
 
 
 def heavy_hitter_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:

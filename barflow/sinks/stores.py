@@ -68,7 +68,8 @@ def export_day(spark: SparkSession, hot: DataFrame, history_path: str, day,
           .select(*HISTORY_COLUMNS).withColumn(BAR_DAY, F.lit(d)))
     if sl.isEmpty():
         return False
-    replace_days(spark, sl, history_path, BAR_DAY, cluster_by=["symbol", "timestamp"])
+    replace_days(spark, sl, history_path, BAR_DAY, cluster_by=["symbol", "timestamp"],
+                 by_range=True)
     return True
 
 
@@ -94,7 +95,7 @@ def expire_hot_rows(spark: SparkSession, hot_path: str, now) -> None:
                 .where((F.col("timestamp") + F.expr("INTERVAL 1 DAY")) > now_ts))
         keep = keep.checkpoint(eager=True)
         replace_days(spark, keep, hot_path, BAR_DAY, empty_days=boundary,
-                     cluster_by=["symbol", "timestamp"])
+                     cluster_by=["symbol", "timestamp"], by_range=True)
     if expired:
         clear_days(spark, hot_path, BAR_DAY, hot.schema, expired)
 
@@ -161,4 +162,4 @@ def dedupe_days(spark: SparkSession, history_path: str, name: str = "session_his
     h = spark.read.schema(_bar_store_schema(name)).parquet(history_path)
     distinct = h.dropDuplicates().checkpoint(eager=True)
     replace_days(spark, distinct, history_path, BAR_DAY,
-                 cluster_by=["symbol", "timestamp"])
+                 cluster_by=["symbol", "timestamp"], by_range=True)

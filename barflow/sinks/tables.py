@@ -47,7 +47,7 @@ def write_full(df: DataFrame, path: str, partition_col: str | None = None,
     cluster columns first, so each file covers a narrow key range and a
     large day is split across many tasks rather than one.
     """
-    if partition_col and (by_range or cluster_by):
+    if partition_col and by_range:
         df = df.repartitionByRange(partition_col, *(cluster_by or []))
     elif partition_col:
         df = df.repartition(partition_col)
@@ -66,15 +66,18 @@ def append(df: DataFrame, path: str, partition_col: str | None = None) -> None:
 
 
 def replace_days(spark: SparkSession, df: DataFrame, path: str,
-                 partition_col: str, empty_days=(), cluster_by=None) -> None:
+                 partition_col: str, empty_days=(), cluster_by=None,
+                 by_range: bool = False) -> None:
     """Replace the partitions of the days in ``df``; empty ``empty_days``.
 
-    Days not named anywhere stay exactly as they were.
+    Days not named anywhere stay exactly as they were. ``by_range`` is for
+    bar days, which can be large: range partitioning on (day, cluster
+    columns) splits one day over many tasks while keeping each file's key
+    range narrow. Mart days are small and are written one file per day.
     """
-    # Range partitioning on (day, cluster columns) splits a large day over
-    # many tasks while keeping each file's key range narrow.
-    w = _ordered(df.repartitionByRange(partition_col, *(cluster_by or [])),
-                 partition_col, cluster_by)
+    parts = (df.repartitionByRange(partition_col, *(cluster_by or [])) if by_range
+             else df.repartition(partition_col))
+    w = _ordered(parts, partition_col, cluster_by)
     (w.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     days = sorted({_as_date(d) for d in empty_days})
