@@ -65,3 +65,11 @@ def test_daily_indicators_stay_jvm_side(spark, sf001):
                encode_bars(read_table(spark, sf001, "landed_bars")),
                decode_messages(read_table(spark, sf001, "quote_messages"))):
         assert _no_python(_plan(df))
+
+
+def test_ordered_aggregates_are_hash_based(spark, sf001):
+    for df in (daily_candles(read_table(spark, sf001, "session_history")),
+               session_movers(read_table(spark, sf001, "session_history"))):
+        p = _plan(df)
+        assert _count(p, "HashAggregate") == 2
+        assert _count(p, "SortAggregate") == 0 and _count(p, "ObjectHashAggregate") == 0
