@@ -8,8 +8,6 @@ helpers below state which one is meant.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,46 +52,28 @@ def real_max(c) -> Column:
     return F.max(F.when(~is_nan(c), _c(c)))
 
 
-# Microseconds from 0001-01-01 to the epoch, and 2**63: shifts that make
-# every Spark timestamp and every bigint non-negative.
-_TS_SHIFT = 62_135_596_800_000_000
-_SEQ_SHIFT = 9_223_372_036_854_775_808
-
-
-def time_seq_key(ts, seq, flag) -> Column:
-    """(timestamp, seq, flag) packed into one exact ``decimal(38,0)``.
-
-    Shifted microseconds (at most 18 digits) times 10**20, plus twice the
-    shifted seq (at most 20 digits) plus a 0/1 flag: the number orders like
-    the tuple. A fixed-width ordering key lets ``min_by``/``max_by`` run in
-    a hash aggregate with map-side partial aggregation; a struct key would
-    force a sort-based aggregate that sorts every input row. Rows with a
-    NULL time or seq have a NULL key and are passed over.
-    """
-    d = "decimal(38,0)"
-    t = ((F.unix_micros(_c(ts)).cast(d) + F.lit(Decimal(_TS_SHIFT)).cast(d))
-         * F.lit(Decimal(10 ** 20)).cast(d))
-    q = (_c(seq).cast(d) + F.lit(Decimal(_SEQ_SHIFT)).cast(d)) * F.lit(Decimal(2)).cast(d)
-    return (t + q + flag.cast("int").cast(d)).cast(d)
-
-
 def first_by_time(value, ts="timestamp", seq="seq") -> Column:
     """Value of the earliest row; timestamp ties go to the lowest seq.
 
     The chosen row's value is returned as is, NULL or NaN. Among rows equal
-    in time and seq (a stored copy with a lost value) a present value wins.
+    in time and seq (a stored copy with a lost value) a present value wins,
+    then the smallest. The struct ordering key makes this a sort-based
+    aggregate: each map task sorts only its own split before the partial
+    aggregate, so the sort stays bounded per task at any data size, and
+    both sides spill.
     """
     v = _c(value)
-    return F.min_by(v, time_seq_key(ts, seq, v.isNull()))
+    return F.min_by(v, F.struct(_c(ts), _c(seq), v.isNull(), v))
 
 
 def last_by_time(value, ts="timestamp", seq="seq") -> Column:
     """Value of the latest row; timestamp ties go to the highest seq.
 
-    Among rows equal in time and seq a present value wins.
+    Among rows equal in time and seq a present value wins, then the
+    largest.
     """
     v = _c(value)
-    return F.max_by(v, time_seq_key(ts, seq, v.isNotNull()))
+    return F.max_by(v, F.struct(_c(ts), _c(seq), v.isNotNull(), v))
 
 
 def null_safe_distinct_count(*cols) -> Column:

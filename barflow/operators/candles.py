@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.aggregates import (first_by_time, last_by_time, nan_max,
-                                          nan_min, nan_sum, time_seq_key)
+                                          nan_min, nan_sum)
 from barflow.functions.time import utc_day, week_start, window_start
 
 
@@ -60,8 +60,8 @@ def weekly_candles(bars: DataFrame) -> DataFrame:
     combines at most seven such rows. The distinct day count becomes a
     plain row count, with no row replication.
     """
-    first_key = F.min(time_seq_key("timestamp", "seq", F.col("open").isNull())).alias("_fk")
-    last_key = F.max(time_seq_key("timestamp", "seq", F.col("close").isNotNull())).alias("_lk")
+    first_key = F.min(F.struct("timestamp", "seq", F.col("open").isNull(), "open")).alias("_fk")
+    last_key = F.max(F.struct("timestamp", "seq", F.col("close").isNotNull(), "close")).alias("_lk")
     daily = (bars.withColumn("_day", utc_day("timestamp"))
              .groupBy("symbol", "_day")
              .agg(first_by_time("open").alias("open"), last_by_time("close").alias("close"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.aggregates import (first_by_time, is_real, last_by_time,
-                                          real_max, real_min, time_seq_key)
+                                          real_max, real_min)
 from barflow.functions.returns import valid_close
 from barflow.functions.time import utc_day
 
@@ -124,8 +124,8 @@ def realized_volatility(bars: DataFrame) -> DataFrame:
     ordered window per symbol-day holds at most one row per distinct time.
     """
     per_time = (bars.groupBy("symbol", "timestamp")
-                .agg(F.max_by("close", time_seq_key("timestamp", "seq",
-                                                     F.col("close").isNotNull())).alias("close"))
+                .agg(F.max_by("close", F.struct("seq", F.col("close").isNotNull(), "close"))
+                     .alias("close"))
                 .where(valid_close("close"))
                 .withColumn("trade_date", utc_day("timestamp")))
     w = Window.partitionBy("symbol", "trade_date").orderBy("timestamp")

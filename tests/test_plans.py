@@ -67,9 +67,11 @@ def test_daily_indicators_stay_jvm_side(spark, sf001):
         assert _no_python(_plan(df))
 
 
-def test_ordered_aggregates_are_hash_based(spark, sf001):
+def test_ordered_aggregates_collapse_before_the_shuffle(spark, sf001):
     for df in (daily_candles(read_table(spark, sf001, "session_history")),
                session_movers(read_table(spark, sf001, "session_history"))):
         p = _plan(df)
-        assert _count(p, "HashAggregate") == 2
-        assert _count(p, "SortAggregate") == 0 and _count(p, "ObjectHashAggregate") == 0
+        # A partial aggregate on each side of the one aggregation exchange,
+        # and no object-based aggregate (no collected sets).
+        assert _count(p, "SortAggregate") == 2
+        assert _count(p, "ObjectHashAggregate") == 0
