@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barflow.operators import approx, messages, universe, vendor
 from barflow.plans.common import begin, store, table

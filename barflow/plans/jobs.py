@@ -28,11 +28,10 @@ from barflow.functions.time import as_date, on_or_after_day
 from barflow.operators.candles import daily_candles
 from barflow.operators.movers import crypto_movers, session_movers
 from barflow.plans.common import begin, latest_day, latest_instant, table
-from barflow.schemas import (CANDLE_COLUMNS, CANDLE_SCHEMA, CRYPTO,
-                             HISTORY_COLUMNS, MOVER_COLUMNS, MOVER_SCHEMA,
-                             SESSION_CATEGORIES)
+from barflow.schemas import (CANDLE_COLUMNS, CANDLE_SCHEMA, CRYPTO, MOVER_COLUMNS,
+                             MOVER_SCHEMA, SESSION_CATEGORIES)
 from barflow.sinks import stores
-from barflow.sinks.tables import BAR_DAY, append, replace_days
+from barflow.sinks.tables import append, replace_days
 
 LOOKBACK_DAYS = 1
 
@@ -76,8 +75,7 @@ def session_day_in_place(spark: SparkSession, hot: DataFrame, history_path: str,
     """Archive ``day``'s session bars, then replace that day's candles."""
     day = as_date(day)
     stores.export_day(spark, hot, history_path, day, SESSION_CATEGORIES)
-    fresh = daily_candles(spark.read.parquet(history_path)
-                          .where(F.col(BAR_DAY) == F.lit(day)).select(*HISTORY_COLUMNS))
+    fresh = daily_candles(stores.read_history_days(spark, history_path, day=day))
     replace_days(spark, fresh.select(*CANDLE_COLUMNS), candle_path, "trade_date",
                  empty_days=[day], cluster_by=["symbol"])
 
@@ -131,8 +129,7 @@ def crypto_day_in_place(spark: SparkSession, hot: DataFrame, history_path: str,
     """Archive the day before ``as_of`` of crypto, then refresh crypto movers."""
     start = as_date(as_of) - dt.timedelta(days=1)
     stores.export_day(spark, hot, history_path, start, (CRYPTO,))
-    hist = (spark.read.parquet(history_path).where(F.col(BAR_DAY) >= F.lit(start))
-            .select(*HISTORY_COLUMNS))
+    hist = stores.read_history_days(spark, history_path, since=start, name="crypto_history")
     _refresh_movers(spark, board_path, crypto_movers(hist), start)
 
 
@@ -184,7 +181,8 @@ def merge_into(spark: SparkSession, path: str, new: DataFrame, keys, day_col: st
     days = [r[0] for r in new.select(day_col).distinct().collect()]
     if not days:
         return
-    old = spark.read.parquet(path).where(F.col(day_col).isin(days)).select(*new.columns)
+    old = (spark.read.schema(new.schema).parquet(path)
+           .where(F.col(day_col).isin(days)).select(*new.columns))
     merged = old.join(new.select(*keys), keys, "left_anti").unionByName(new)
     merged = merged.checkpoint(eager=True)
     replace_days(spark, merged, path, day_col, cluster_by=["category"])

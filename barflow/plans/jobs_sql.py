@@ -4,8 +4,8 @@ The run date is the latest UTC day holding a bar in the hot table (the
 jobs' default), retention's ``now`` the newest bar time.
 """
 
-from barflow.plans.sql_parts import (HISTORY, LATEST_HOT_DAY, SESSION_CATS,
-                                     candles_sql, day, movers_sql)
+from barflow.plans.sql_parts import (LATEST_HOT_DAY, SESSION_CATS, candles_sql, day,
+                                     movers_sql)
 
 _TS = '"timestamp"'
 _HIST_COLS = f'{_TS}, symbol, open, high, low, close, volume, category, seq'

@@ -50,8 +50,12 @@ def _bar_store_schema(name: str):
 
 
 def store_days(spark: SparkSession, path: str, partition_col: str) -> list[dt.date]:
-    """Distinct partition values of a store (one value per day)."""
-    return sorted(r[0] for r in spark.read.parquet(path)
+    """Distinct partition values of a store (one value per day).
+
+    Read with the partition column as the only schema, so no data column is
+    read and an empty store gives no days.
+    """
+    return sorted(r[0] for r in spark.read.schema(f"`{partition_col}` date").parquet(path)
                   .select(partition_col).distinct().collect())
 
 
@@ -145,6 +149,17 @@ def append_hot_records(records: DataFrame, hot_path: str) -> None:
     append(conformed, hot_path, BAR_DAY)
 
 
+def read_history_days(spark: SparkSession, path: str, since=None, day=None,
+                      name: str = "session_history") -> DataFrame:
+    """History rows of one day or of the days from ``since`` on (partition pruned)."""
+    h = spark.read.schema(_bar_store_schema(name)).parquet(path)
+    if day is not None:
+        h = h.where(F.col(BAR_DAY) == F.lit(as_date(day)))
+    if since is not None:
+        h = h.where(F.col(BAR_DAY) >= F.lit(as_date(since)))
+    return h.select(*HISTORY_COLUMNS)
+
+
 def read_hot(spark: SparkSession, hot_path: str) -> DataFrame:
     return read_store(spark, hot_path, HOT_COLUMNS, _bar_store_schema("landed_bars"))
 

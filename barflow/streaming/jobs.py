@@ -28,7 +28,7 @@ from barflow.functions.codec import encode_key, encode_value
 from barflow.functions.time import utc_day
 from barflow.operators.messages import decode_with_meta, to_hot_bars, well_formed
 from barflow.operators.universe import bounded_broadcast, market_hours_gate
-from barflow.operators.vendor import newest_fetch_key, to_messages
+from barflow.operators.vendor import newest_fetch_key
 from barflow.schemas import HISTORY_COLUMNS, MESSAGE_COLUMNS, VENDOR_COLUMNS
 from barflow.sinks.tables import BAR_DAY
 
