@@ -14,7 +14,7 @@ from barflow.functions.aggregates import is_real
 from barflow.functions.codec import value_text
 from barflow.functions.time import utc_day
 from barflow.operators.messages import decode_messages_with_broker, lag_seconds
-from barflow.session import checkpoint_dir
+from barflow.session import cut_lineage
 
 # HLL sketch size (log2 of buckets): relative error about 1.04 / 2**7.
 HLL_LG_K = 14
@@ -68,8 +68,7 @@ def heavy_hitters(msgs: DataFrame, min_share: float = 0.01) -> DataFrame:
               .groupBy(value_text("key").alias("symbol"))
               .agg(F.count(F.lit(1)).alias("approx_messages")))
     # One row per key: kept so that the total and the cut read it, not the log.
-    checkpoint_dir(msgs.sparkSession)
-    counts = counts.checkpoint(eager=True)
+    counts = cut_lineage(counts)
     total = counts.agg(F.sum("approx_messages")).first()[0] or 0
     return (counts.withColumn("share", F.col("approx_messages") / F.lit(float(total)))
             .where(F.col("share") >= min_share)

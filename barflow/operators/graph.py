@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.session import checkpoint_dir
+from barflow.session import checkpoint_dir, cut_lineage
 
 MAX_ROUNDS = 10_000
 
@@ -22,14 +22,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     checkpoint_dir(spark)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn(
-        "label", F.col("node")).checkpoint(eager=True)
+    both = cut_lineage(both)
+    labels = cut_lineage(both.select(F.col("a").alias("node")).distinct()
+                         .withColumn("label", F.col("node")))
     for _ in range(MAX_ROUNDS):
         offered = (both.join(labels, both.a == labels.node)
                    .select(F.col("b").alias("node"), "label"))
-        new = (labels.unionByName(offered).groupBy("node")
-               .agg(F.min("label").alias("label"))).checkpoint(eager=True)
+        new = cut_lineage(labels.unionByName(offered).groupBy("node")
+                          .agg(F.min("label").alias("label")))
         changed = (new.join(labels.withColumnRenamed("label", "_old"), "node")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = new

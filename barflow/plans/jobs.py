@@ -28,6 +28,7 @@ from barflow.functions.time import as_date, on_or_after_day
 from barflow.operators.candles import daily_candles
 from barflow.operators.movers import crypto_movers, session_movers
 from barflow.plans.common import begin, latest_day, latest_instant, table
+from barflow.session import cut_lineage
 from barflow.schemas import (CANDLE_COLUMNS, CANDLE_SCHEMA, CRYPTO, MOVER_COLUMNS,
                              MOVER_SCHEMA, SESSION_CATEGORIES)
 from barflow.sinks import stores
@@ -177,14 +178,14 @@ def merge_into(spark: SparkSession, path: str, new: DataFrame, keys, day_col: st
     plus all of ``new``. The merged days are checkpointed before the
     partition overwrite, so the write never reads the files it replaces.
     """
-    new = new.checkpoint(eager=True)
+    new = cut_lineage(new)
     days = [r[0] for r in new.select(day_col).distinct().collect()]
     if not days:
         return
     old = (spark.read.schema(new.schema).parquet(path)
            .where(F.col(day_col).isin(days)).select(*new.columns))
     merged = old.join(new.select(*keys), keys, "left_anti").unionByName(new)
-    merged = merged.checkpoint(eager=True)
+    merged = cut_lineage(merged)
     replace_days(spark, merged, path, day_col, cluster_by=["category"])
 
 

@@ -85,3 +85,20 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """
     root = warehouse_dir(spark)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` under the checkpoint folder and continue from there.
+
+    The rows are cached while the checkpoint is written, so the plan runs
+    once (an uncached reliable checkpoint computes it a second time to write
+    the files). The result reads from shared storage and survives the loss
+    of any executor; its lineage no longer reaches back to the inputs.
+    """
+    from pyspark import StorageLevel
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.time import as_date, on_day, ts_literal, utc_day
 from barflow.schemas import HISTORY_COLUMNS, HOT_COLUMNS, TABLE_SCHEMAS
-from barflow.session import new_run_dir
+from barflow.session import cut_lineage, new_run_dir
 from barflow.sinks.tables import (BAR_DAY, append, clear_days, replace_days,
                                   write_full)
 
@@ -97,7 +97,7 @@ def expire_hot_rows(spark: SparkSession, hot_path: str, now) -> None:
     if boundary:
         keep = (hot.where(F.col(BAR_DAY).isin(boundary))
                 .where((F.col("timestamp") + F.expr("INTERVAL 1 DAY")) > now_ts))
-        keep = keep.checkpoint(eager=True)
+        keep = cut_lineage(keep)
         replace_days(spark, keep, hot_path, BAR_DAY, empty_days=boundary,
                      cluster_by=["symbol", "timestamp"], by_range=True)
     if expired:
@@ -114,7 +114,7 @@ def compact_days(spark: SparkSession, hot_path: str, before) -> None:
     b = as_date(before)
     hot = spark.read.schema(_bar_store_schema("landed_bars")).parquet(hot_path)
     closed = hot.where(F.col(BAR_DAY) < F.lit(b))
-    closed = closed.checkpoint(eager=True)
+    closed = cut_lineage(closed)
     sorted_rows = (closed.repartitionByRange(BAR_DAY, "symbol", "timestamp")
                    .sortWithinPartitions(BAR_DAY, "symbol", "timestamp"))
     (sorted_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -175,6 +175,6 @@ def dedupe_days(spark: SparkSession, history_path: str, name: str = "session_his
     rewritten from its own distinct rows; rerunning changes nothing.
     """
     h = spark.read.schema(_bar_store_schema(name)).parquet(history_path)
-    distinct = h.dropDuplicates().checkpoint(eager=True)
+    distinct = cut_lineage(h.dropDuplicates())
     replace_days(spark, distinct, history_path, BAR_DAY,
                  cluster_by=["symbol", "timestamp"], by_range=True)

@@ -31,14 +31,42 @@ from barflow.operators.universe import bounded_broadcast, market_hours_gate
 from barflow.operators.vendor import newest_fetch_key
 from barflow.schemas import HISTORY_COLUMNS, MESSAGE_COLUMNS, VENDOR_COLUMNS
 from barflow.sinks.tables import BAR_DAY
+from barflow.session import cut_lineage
 
 HOT_BAR_COLUMNS = HISTORY_COLUMNS  # timestamp .. volume, category, seq
 
 
-def run_until_caught_up(writer, checkpoint: str):
-    """Start a query that processes all available input, then stops."""
-    q = (writer.option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+STATE_PARTITIONS_KEY = "barflow.streaming.statePartitions"
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions of a new query's state: the session setting, else one per core.
+
+    Streaming state does not adapt at run time, and its partition count is
+    fixed when a query first starts; one partition per core keeps every
+    core busy without a state store per idle partition.
+    """
+    v = spark.conf.get(STATE_PARTITIONS_KEY, None)
+    return int(v) if v else spark.sparkContext.defaultParallelism
+
+
+def run_until_caught_up(writer, checkpoint: str, spark: SparkSession | None = None):
+    """Start a query that processes all available input, then stops.
+
+    A new query takes its state partition count from ``state_partitions``;
+    a restarted one keeps the count stored in its checkpoint.
+    """
+    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    if spark is None:
+        q = w.start()
+    else:
+        key = "spark.sql.shuffle.partitions"
+        before = spark.conf.get(key)
+        spark.conf.set(key, str(state_partitions(spark)))
+        try:
+            q = w.start()
+        finally:
+            spark.conf.set(key, before)
     q.awaitTermination()
     return q
 
@@ -76,7 +104,7 @@ def ingest_hot_bars(messages: DataFrame, hot_path: str, rejects_path: str,
     """Decode the topic stream and append bars to the hot table."""
     decoded = decode_with_meta(messages)
     w = decoded.writeStream.foreachBatch(ingest_batch_writer(hot_path, rejects_path))
-    return run_until_caught_up(w, checkpoint)
+    return run_until_caught_up(w, checkpoint, messages.sparkSession)
 
 
 def late_filtered_bars(messages: DataFrame, delay: str = "10 minutes") -> DataFrame:
@@ -95,7 +123,7 @@ def ingest_late_filtered(messages: DataFrame, hot_path: str, rejects_path: str,
                          checkpoint: str, delay: str = "10 minutes"):
     kept = late_filtered_bars(messages, delay)
     w = kept.writeStream.foreachBatch(ingest_batch_writer(hot_path, rejects_path))
-    return run_until_caught_up(w, checkpoint)
+    return run_until_caught_up(w, checkpoint, messages.sparkSession)
 
 
 # -- de-duplication ---------------------------------------------------------
@@ -112,7 +140,7 @@ def dedupe_messages(messages: DataFrame, out_path: str, checkpoint: str,
          .dropDuplicates(["topic", "topic_part", "log_offset", "broker_ts"])
          .select(*MESSAGE_COLUMNS))
     w = d.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return run_until_caught_up(w, checkpoint)
+    return run_until_caught_up(w, checkpoint, messages.sparkSession)
 
 
 # -- running aggregates in update mode ---------------------------------------
@@ -132,14 +160,14 @@ def upsert_batch_writer(path: str, keys, partition_col: str, schema) -> Callable
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = batch.checkpoint(eager=True)
+        new = cut_lineage(batch)
         parts = [r[0] for r in new.select(partition_col).distinct().collect()]
         if not parts:
             return
         old = (spark.read.schema(schema).parquet(path)
                .where(F.col(partition_col).isin(parts)).select(*new.columns))
         merged = old.join(new.select(*keys), keys, "left_anti").unionByName(new)
-        merged = merged.checkpoint(eager=True)
+        merged = cut_lineage(merged)
         (merged.repartition(partition_col).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
     return write
@@ -169,7 +197,7 @@ def run_live_candles(messages: DataFrame, out_path: str, checkpoint: str):
     w = (agg.writeStream.outputMode("update")
          .foreachBatch(upsert_batch_writer(out_path, ["symbol", "category", "trade_date"],
                                            "trade_date", LIVE_CANDLE_SCHEMA)))
-    return run_until_caught_up(w, checkpoint)
+    return run_until_caught_up(w, checkpoint, messages.sparkSession)
 
 
 def latest_prices(messages: DataFrame) -> DataFrame:
@@ -188,7 +216,7 @@ def run_latest_prices(messages: DataFrame, out_path: str, checkpoint: str):
     w = (latest_prices(messages).writeStream.outputMode("update")
          .foreachBatch(upsert_batch_writer(out_path, ["symbol", "category"], "category",
                                            LATEST_PRICE_SCHEMA)))
-    return run_until_caught_up(w, checkpoint)
+    return run_until_caught_up(w, checkpoint, messages.sparkSession)
 
 
 # -- windows in append mode ---------------------------------------------------
@@ -209,7 +237,7 @@ def run_minute_snapshots(vendor: DataFrame, out_path: str, checkpoint: str,
                          delay: str = "10 minutes"):
     snaps = minute_snapshots(vendor, ("symbol",), delay)
     w = snaps.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return run_until_caught_up(w, checkpoint)
+    return run_until_caught_up(w, checkpoint, vendor.sparkSession)
 
 
 def topic_minute_counts(messages: DataFrame, delay: str = "10 minutes") -> DataFrame:
@@ -228,7 +256,7 @@ def run_topic_minute_counts(messages: DataFrame, out_path: str, checkpoint: str,
                             delay: str = "10 minutes"):
     w = (topic_minute_counts(messages, delay).writeStream.format("parquet")
          .option("path", out_path).outputMode("append"))
-    return run_until_caught_up(w, checkpoint)
+    return run_until_caught_up(w, checkpoint, messages.sparkSession)
 
 
 def gated_messages_stream(vendor: DataFrame, pairs: DataFrame,
@@ -244,7 +272,7 @@ def run_publish(vendor: DataFrame, pairs: DataFrame, out_path: str, checkpoint:
     msgs = with_window(gated_messages_stream(vendor, pairs, delay))
     w = (msgs.writeStream.format("parquet").option("path", out_path)
          .partitionBy("topic").outputMode("append"))
-    return run_until_caught_up(w, checkpoint)
+    return run_until_caught_up(w, checkpoint, vendor.sparkSession)
 
 
 def with_window(newest: DataFrame) -> DataFrame:
