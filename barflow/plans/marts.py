@@ -38,9 +38,17 @@ def crypto_top_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
                  MOVER_SCHEMA)
 
 
+STAGING_VIEWS = {"stg_ohlcv": "session_history", "crypto_stg_ohlcv": "crypto_history"}
+
+
+def register_staging_views(spark: SparkSession, tables_dir: str) -> None:
+    """Expose both history tables' staging projections by name (not stored)."""
+    for view, name in STAGING_VIEWS.items():
+        stage(table(spark, tables_dir, name)).createOrReplaceTempView(view)
+
+
 def stage_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed staging view of the session history, exposed by name."""
     begin(spark)
-    staged = stage(table(spark, tables_dir, "session_history"))
-    staged.createOrReplaceTempView("stg_ohlcv")
+    register_staging_views(spark, tables_dir)
     return spark.table("stg_ohlcv")
