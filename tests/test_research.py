@@ -144,3 +144,30 @@ def test_bad_ticks_flag_planted_spike(spark):
     flagged = {r.seq: r.reason for r in models.bad_ticks(df).collect()}
     assert flagged.get(100) == "price_jump" and flagged.get(150) == "high_below_low"
     assert set(flagged) <= {100, 101, 150}
+
+
+def test_comovement_components_end_to_end(spark, tmp_path):
+    """Two planted groups move together; a third symbol moves on its own."""
+    from barflow.plans import research
+    from barflow.schemas import HISTORY_SCHEMA, LISTING_SCHEMA
+    rnd = random.Random(21)
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(25)]
+    common = {"g1": [rnd.gauss(0, 0.02) for _ in days], "g2": [rnd.gauss(0, 0.02) for _ in days]}
+    members = {"AA": "g1", "AB": "g1", "AC": "g1", "BA": "g2", "BB": "g2", "ZZ": None}
+    rows, seq = [], 0
+    for sym, g in members.items():
+        price = 100.0
+        for d, day in enumerate(days):
+            r = (common[g][d] if g else rnd.gauss(0, 0.02)) + rnd.gauss(0, 0.0005)
+            price *= 1 + r
+            seq += 1
+            ts = dt.datetime(day.year, day.month, day.day, 15, 0)
+            rows.append((ts, sym, price, price, price, price, 100.0, "stocks", seq))
+    spark.createDataFrame(rows, HISTORY_SCHEMA).write.parquet(str(tmp_path / "session_history.parquet"))
+    spark.createDataFrame([], HISTORY_SCHEMA).write.parquet(str(tmp_path / "crypto_history.parquet"))
+    listings = [(s, "stocks", None, None, dt.date(2020, 1, 1), None) for s in members]
+    spark.createDataFrame(listings, LISTING_SCHEMA).write.parquet(str(tmp_path / "listings.parquet"))
+    got = {r.symbol: (r.component, r.size) for r in
+           research.comovement_components(spark, str(tmp_path)).collect()}
+    assert got == {"AA": ("AA", 3), "AB": ("AA", 3), "AC": ("AA", 3),
+                   "BA": ("BA", 2), "BB": ("BA", 2)}
