@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from barflow.functions.time import as_date, on_day, ts_literal, utc_day
 from barflow.schemas import HISTORY_COLUMNS, HOT_COLUMNS, TABLE_SCHEMAS
 from barflow.session import cut_lineage, new_run_dir
-from barflow.sinks.tables import (BAR_DAY, append, clear_days, replace_days,
+from barflow.sinks.tables import (BAR_DAY, append, overwrite_days, replace_days,
                                   write_full)
 
 
@@ -43,6 +43,13 @@ def read_store(spark: SparkSession, path: str, columns, schema=None) -> DataFram
     return reader.parquet(path).select(*columns)
 
 
+# Partition columns of a day-partitioned bar store, and of the hot table as
+# the streaming ingest writes it (each micro-batch under its day, so that a
+# re-run batch replaces exactly its own output).
+DAY_PARTITIONS = (BAR_DAY,)
+INGEST_PARTITIONS = (BAR_DAY, "batch_id")
+
+
 def _bar_store_schema(name: str):
     from pyspark.sql import types as T
     base = TABLE_SCHEMAS[name]
@@ -77,48 +84,47 @@ def export_day(spark: SparkSession, hot: DataFrame, history_path: str, day,
     return True
 
 
-def expire_hot_rows(spark: SparkSession, hot_path: str, now) -> None:
+def expire_hot_rows(spark: SparkSession, hot_path: str, now,
+                    partition_cols=DAY_PARTITIONS) -> None:
     """Retention: drop hot rows whose time + 1 day is not after ``now``.
 
-    Days wholly expired are emptied without reading them; the day holding
-    the boundary is rewritten with its surviving rows; younger days are not
-    touched.
+    Only days that hold expired rows are touched: each is overwritten with
+    its surviving rows (none for a wholly expired day) in one statement;
+    younger days are not read. ``partition_cols`` is the table's layout,
+    day first (``INGEST_PARTITIONS`` for the streaming ingest's output).
     """
     now_dt = now if isinstance(now, dt.datetime) else dt.datetime.fromisoformat(str(now))
     if now_dt.tzinfo is not None:
         now_dt = now_dt.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    now_ts = ts_literal(now_dt)
     cutoff = now_dt - dt.timedelta(days=1)
-    days = store_days(spark, hot_path, BAR_DAY)
-    expired = [d for d in days if dt.datetime(d.year, d.month, d.day) + dt.timedelta(days=1) <= cutoff]
-    boundary = [d for d in days if d not in expired
-                and dt.datetime(d.year, d.month, d.day) <= cutoff]
-    hot = spark.read.schema(_bar_store_schema("landed_bars")).parquet(hot_path)
-    if boundary:
-        keep = (hot.where(F.col(BAR_DAY).isin(boundary))
-                .where((F.col("timestamp") + F.expr("INTERVAL 1 DAY")) > now_ts))
-        keep = cut_lineage(keep)
-        replace_days(spark, keep, hot_path, BAR_DAY, empty_days=boundary,
-                     cluster_by=["symbol", "timestamp"], by_range=True)
-    if expired:
-        clear_days(spark, hot_path, BAR_DAY, hot.schema, expired)
-
-
-def compact_days(spark: SparkSession, hot_path: str, before) -> None:
+    touched = [d for d in store_days(spark, hot_path, BAR_DAY)
+               if dt.datetime(d.year, d.month, d.day) <= cutoff]
+    if not touched:
+        return
+    schema = _bar_store_schema("landed_bars")
+    hot = spark.read.schema(schema).parquet(hot_path)
+    keep = (hot.where(F.col(BAR_DAY).isin(touched))
+            .where((F.col("timestamp") + F.expr("INTERVAL 1 DAY")) > ts_literal(now_dt)))
+    overwrite_days(spark, cut_lineage(keep), hot_path, schema, list(partition_cols), touched)
+
+
+def compact_days(spark: SparkSession, hot_path: str, before,
+                 partition_cols=DAY_PARTITIONS) -> None:
     """Rewrite the days before ``before`` sorted by symbol, then time.
 
-    Rows are range-partitioned on (day, symbol, timestamp), so every file
-    covers a disjoint key range and row-group statistics skip well. No row
-    is added or removed.
+    Rows are range-partitioned on (partitions, symbol, timestamp), so every
+    file covers a disjoint key range and row-group statistics skip well.
+    Each rewritten partition holds the same rows as before, so a dynamic
+    overwrite replaces exactly them. No row is added or removed.
     """
     b = as_date(before)
     hot = spark.read.schema(_bar_store_schema("landed_bars")).parquet(hot_path)
-    closed = hot.where(F.col(BAR_DAY) < F.lit(b))
-    closed = cut_lineage(closed)
-    sorted_rows = (closed.repartitionByRange(BAR_DAY, "symbol", "timestamp")
-                   .sortWithinPartitions(BAR_DAY, "symbol", "timestamp"))
+    closed = cut_lineage(hot.where(F.col(BAR_DAY) < F.lit(b)))
+    cols = list(partition_cols)
+    sorted_rows = (closed.repartitionByRange(*cols, "symbol", "timestamp")
+                   .sortWithinPartitions(*cols, "symbol", "timestamp"))
     (sorted_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BAR_DAY).parquet(hot_path))
+     .partitionBy(*cols).parquet(hot_path))
 
 
 def conform_hot_records(records: DataFrame) -> DataFrame:

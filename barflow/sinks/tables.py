@@ -92,28 +92,55 @@ def replace_days(spark: SparkSession, df: DataFrame, path: str,
 
 def clear_days(spark: SparkSession, path: str, partition_col: str, schema,
                days) -> None:
-    """Overwrite the given day partitions with no rows.
-
-    Runs a static-partition ``INSERT OVERWRITE`` of an empty selection
-    through a catalog entry registered over ``path`` for the duration of
-    the call; the entry is external, so dropping it leaves the data.
+    """Overwrite the given day partitions with no rows."""
+    overwrite_days(spark, None, path, schema, [partition_col], days)
+
+
+def overwrite_days(spark: SparkSession, rows: DataFrame | None, path: str, schema,
+                   partition_cols, days) -> None:
+    """Replace each of ``days`` with its rows in ``rows`` (none if absent).
+
+    One static-partition ``INSERT OVERWRITE`` per day through a catalog
+    entry registered over ``path`` for the duration of the call. The day
+    is the first partition column; further partition columns (such as a
+    micro-batch id under the day) stay dynamic, and the entry's static
+    overwrite mode makes each statement replace every sub-partition of its
+    day, so a day can shrink or vanish. ``rows`` must not be read from
+    ``path`` itself; pass a checkpointed frame. The entry is external, so
+    dropping it leaves the data.
     """
+    days = sorted({_as_date(d) for d in days})
+    if not days:
+        return
+    day_col, rest = partition_cols[0], list(partition_cols[1:])
     name = f"barflow_tmp_{uuid.uuid4().hex[:10]}"
-    data_cols = [f for f in schema.fields if f.name != partition_col]
-    part_type = [f for f in schema.fields if f.name == partition_col]
-    ptype = part_type[0].dataType.simpleString() if part_type else "date"
+    fields = {f.name: f for f in schema.fields}
+    data_cols = [f for f in schema.fields if f.name not in partition_cols]
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
-    spark.sql(f"CREATE TABLE {name} ({ddl}, `{partition_col}` {ptype}) "
-              f"USING parquet PARTITIONED BY (`{partition_col}`) LOCATION '{path}'")
+    pddl = ", ".join(f"`{c}` {fields[c].dataType.simpleString() if c in fields else 'date'}"
+                     for c in partition_cols)
+    spark.sql(f"CREATE TABLE {name} ({ddl}, {pddl}) USING parquet "
+              f"OPTIONS (partitionOverwriteMode 'static') "
+              f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_cols)}) "
+              f"LOCATION '{path}'")
+    view = f"{name}_rows"
     try:
-        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-                          for f in data_cols)
+        if rows is not None:
+            rows.createOrReplaceTempView(view)
+        select = ", ".join(f"`{c}`" for c in [f.name for f in data_cols] + rest)
+        spec = ", ".join([f"`{day_col}` = DATE'{{d}}'"] + [f"`{c}`" for c in rest])
         for d in days:
+            if rows is None:
+                src = ", ".join(f"CAST(NULL AS {fields[c].dataType.simpleString()}) AS `{c}`"
+                                for c in [f.name for f in data_cols] + rest)
+                query = f"SELECT {src} WHERE false"
+            else:
+                query = f"SELECT {select} FROM {view} WHERE `{day_col}` = DATE'{d.isoformat()}'"
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION "
-                      f"(`{partition_col}` = DATE'{_as_date(d).isoformat()}') "
-                      f"SELECT {nulls} WHERE false")
+                      f"({spec.format(d=d.isoformat())}) {query}")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(view)
 
 
 def read_days_table(spark: SparkSession, path: str, columns, partition_col: str,

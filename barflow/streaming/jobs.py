@@ -84,6 +84,7 @@ def ingest_batch_writer(hot_path: str, rejects_path: str) -> Callable:
         batch = batch.persist()
         try:
             bars = (to_hot_bars(well_formed(batch))
+                    .withColumn("landed_at", F.current_timestamp())
                     .withColumn(BAR_DAY, utc_day("timestamp"))
                     .withColumn("batch_id", F.lit(batch_id).cast("long")))
             (bars.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -14,6 +14,7 @@ from barflow.schemas import HISTORY_COLUMNS, MESSAGE_SCHEMA, VENDOR_COLUMNS, VEN
 from barflow.streaming import jobs
 from tests.helpers import assert_same_rows, rows_of_spark
 from tests.test_codec import FIELDS, py_decode
+from pyspark.sql import functions as F
 
 
 def _split(src: str, parts: int, order_by: str) -> tuple[str, list]:
@@ -163,3 +164,29 @@ def test_topic_minute_counts_equal_batch(spark, sf001):
     want = rows_of_spark(streams._batch_topic_minute_counts(
         spark.read.parquet(f"{sf001}/quote_messages.parquet")))
     assert got == want
+
+
+def test_retention_and_compaction_on_ingest_output(spark, sf001):
+    import datetime as dt
+    from barflow.plans.common import latest_day, latest_instant
+    from barflow.sinks import stores
+    src, chunks = _split(f"{sf001}/quote_messages.parquet", 2, "broker_ts")
+    for i, c in enumerate(chunks):
+        _write(src, i, c)
+    work = tempfile.mkdtemp(prefix="barflow-run-")
+    hot = f"{work}/hot"
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(src)
+    jobs.ingest_hot_bars(stream, hot, f"{work}/rejects", f"{work}/ck")
+    before = stores.read_hot(spark, hot).select(*HISTORY_COLUMNS)
+    schema = before.schema
+    all_rows = rows_of_spark(before)
+    last, now = latest_day(before), latest_instant(before)
+    stores.compact_days(spark, hot, last, stores.INGEST_PARTITIONS)
+    assert_same_rows(rows_of_spark(stores.read_hot(spark, hot).select(*HISTORY_COLUMNS)),
+                     all_rows, rel=0.0)
+    stores.expire_hot_rows(spark, hot, now, stores.INGEST_PARTITIONS)
+    cutoff = now - dt.timedelta(days=1)
+    want = rows_of_spark(spark.createDataFrame([r for r in all_rows if r[0] > cutoff], schema))
+    got = rows_of_spark(stores.read_hot(spark, hot).select(*HISTORY_COLUMNS))
+    assert 0 < len(got) < len(all_rows)
+    assert_same_rows(got, want, rel=0.0)
