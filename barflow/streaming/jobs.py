@@ -174,15 +174,26 @@ def upsert_batch_writer(path: str, keys, partition_col: str, schema) -> Callable
     return write
 
 
-def live_candles(messages: DataFrame) -> DataFrame:
-    """Running daily candles per symbol, category (topic) and UTC day."""
-    d = well_formed(decode_with_meta(messages)).withColumn("trade_date", utc_day("timestamp"))
-    return (d.groupBy("symbol", F.col("topic").alias("category"), "trade_date")
+def live_candles(messages: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Running daily candles per symbol, category (topic) and UTC day.
+
+    Days are one-day event-time windows, so with a ``watermark`` the state
+    of a day is dropped once bar time has moved that far past its end (and
+    later bars of it are ignored); without one, every day stays open and
+    the result counts every record.
+    """
+    d = well_formed(decode_with_meta(messages))
+    if watermark:
+        d = d.withWatermark("timestamp", watermark)
+    return (d.groupBy("symbol", F.col("topic").alias("category"),
+                      F.window("timestamp", "1 day").alias("_day"))
             .agg(nan_min("low").alias("day_low"), nan_max("high").alias("day_high"),
                  first_by_time("open", "timestamp", "log_offset").alias("day_open"),
                  last_by_time("close", "timestamp", "log_offset").alias("day_close"),
                  nan_sum("volume").alias("total_volume"),
-                 F.count(F.lit(1)).alias("bars")))
+                 F.count(F.lit(1)).alias("bars"))
+            .select("symbol", "category", utc_day(F.col("_day.start")).alias("trade_date"),
+                    "day_low", "day_high", "day_open", "day_close", "total_volume", "bars"))
 
 
 LIVE_CANDLE_SCHEMA = ("symbol string, category string, trade_date date, day_low double, "
@@ -192,8 +203,9 @@ LATEST_PRICE_SCHEMA = ("symbol string, category string, timestamp timestamp, ope
                        "high double, low double, close double, volume double, seq bigint")
 
 
-def run_live_candles(messages: DataFrame, out_path: str, checkpoint: str):
-    agg = live_candles(messages)
+def run_live_candles(messages: DataFrame, out_path: str, checkpoint: str,
+                     watermark: str | None = None):
+    agg = live_candles(messages, watermark)
     create_if_missing(messages.sparkSession, out_path, LIVE_CANDLE_SCHEMA, "trade_date")
     w = (agg.writeStream.outputMode("update")
          .foreachBatch(upsert_batch_writer(out_path, ["symbol", "category", "trade_date"],

@@ -190,3 +190,13 @@ def test_retention_and_compaction_on_ingest_output(spark, sf001):
     got = rows_of_spark(stores.read_hot(spark, hot).select(*HISTORY_COLUMNS))
     assert 0 < len(got) < len(all_rows)
     assert_same_rows(got, want, rel=0.0)
+
+
+def test_live_candles_with_generous_watermark_equal_without(spark, sf001):
+    work = tempfile.mkdtemp(prefix="barflow-run-")
+    stream = lambda: spark.readStream.schema(MESSAGE_SCHEMA).parquet(
+        f"{sf001}/quote_messages.parque[t]")
+    jobs.run_live_candles(stream(), f"{work}/a", f"{work}/cka")
+    jobs.run_live_candles(stream(), f"{work}/b", f"{work}/ckb", watermark="400 days")
+    read = lambda p: rows_of_spark(spark.read.schema(jobs.LIVE_CANDLE_SCHEMA).parquet(p))
+    assert_same_rows(read(f"{work}/b"), read(f"{work}/a"), rel=0.0)
