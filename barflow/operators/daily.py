@@ -207,3 +207,23 @@ def gap_fills(daily: DataFrame) -> DataFrame:
                  F.avg(gap).alias("mean_abs_gap"))
             .withColumn("fill_rate", F.col("filled") / F.col("gaps"))
             .select("symbol", "gaps", "filled", "fill_rate", "mean_abs_gap"))
+
+
+def hourly_profile(bars: DataFrame) -> DataFrame:
+    """Session volume per category and New York hour, and its share.
+
+    Bars roll up to (category, hour, session day) first, then to (category,
+    hour); the category totals come from that small result.
+    """
+    from barflow.functions.time import new_york_time, us_market_open
+    b = bars.where(F.col("category").isin("stocks", "etfs") & us_market_open("timestamp")
+                   & is_real("volume"))
+    t = new_york_time("timestamp")
+    per_day = (b.groupBy("category", F.hour(t).alias("ny_hour"), F.to_date(t).alias("_day"))
+               .agg(F.sum("volume").alias("_v")))
+    per_hour = (per_day.groupBy("category", "ny_hour")
+                .agg(F.sum("_v").alias("total_volume"), F.count(F.lit(1)).alias("days")))
+    totals = per_hour.groupBy("category").agg(F.sum("total_volume").alias("_cat"))
+    return (per_hour.join(totals, "category")
+            .select("category", "ny_hour", "total_volume", "days",
+                    F.when(F.col("_cat") != 0, F.col("total_volume") / F.col("_cat")).alias("share")))

@@ -155,3 +155,15 @@ def gap_fill_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     begin(spark)
     return dl.gap_fills(_daily(spark, tables_dir))
+
+
+def hourly_volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each category's session volume traded in each New York hour.
+
+    Over stocks and funds in regular hours: per category and New York hour
+    of the session, total_volume, the number of session days with volume in
+    that hour, and share = the hour's volume over the category's session
+    volume. The intraday curve execution schedules follow.
+    """
+    begin(spark)
+    return dl.hourly_profile(table(spark, tables_dir, "session_history"))

@@ -228,3 +228,17 @@ SELECT symbol, count(*) AS gaps, count(*) FILTER (WHERE filled) AS filled,
        avg(abs(day_open - prev_close) / prev_close) AS mean_abs_gap
 FROM g GROUP BY 1
 """
+
+HOURLY_VOLUME_PROFILE_SQL = f"""
+WITH b AS (
+  SELECT category, hour({_NY}) AS ny_hour, CAST({_NY} AS DATE) AS d, volume
+  FROM session_history
+  WHERE category IN ('stocks', 'etfs') AND {real('volume')} AND isodow({_NY}) <= 5
+    AND hour({_NY}) * 60 + minute({_NY}) >= 570 AND hour({_NY}) * 60 + minute({_NY}) < 960),
+h AS (SELECT category, ny_hour, sum(volume) AS total_volume, count(DISTINCT d) AS days
+      FROM b GROUP BY 1, 2)
+SELECT category, ny_hour, total_volume, days,
+       CASE WHEN sum(total_volume) OVER (PARTITION BY category) <> 0
+            THEN total_volume / sum(total_volume) OVER (PARTITION BY category) END AS share
+FROM h
+"""
