@@ -99,13 +99,18 @@ def expire_hot_rows(spark: SparkSession, hot_path: str, now,
     cutoff = now_dt - dt.timedelta(days=1)
     touched = [d for d in store_days(spark, hot_path, BAR_DAY)
                if dt.datetime(d.year, d.month, d.day) <= cutoff]
-    if not touched:
-        return
+    # A day ending at or before the cutoff has no surviving row; only the
+    # day holding the cutoff is read and filtered.
+    whole = [d for d in touched if dt.datetime(d.year, d.month, d.day) + dt.timedelta(days=1) <= cutoff]
+    boundary = [d for d in touched if d not in whole]
     schema = _bar_store_schema("landed_bars")
-    hot = spark.read.schema(schema).parquet(hot_path)
-    keep = (hot.where(F.col(BAR_DAY).isin(touched))
-            .where((F.col("timestamp") + F.expr("INTERVAL 1 DAY")) > ts_literal(now_dt)))
-    overwrite_days(spark, cut_lineage(keep), hot_path, schema, list(partition_cols), touched)
+    cols = list(partition_cols)
+    if boundary:
+        hot = spark.read.schema(schema).parquet(hot_path)
+        keep = (hot.where(F.col(BAR_DAY).isin(boundary))
+                .where((F.col("timestamp") + F.expr("INTERVAL 1 DAY")) > ts_literal(now_dt)))
+        overwrite_days(spark, cut_lineage(keep), hot_path, schema, cols, boundary)
+    overwrite_days(spark, None, hot_path, schema, cols, whole)
 
 
 def compact_days(spark: SparkSession, hot_path: str, before,
