@@ -15,7 +15,7 @@ from tests.helpers import assert_same_rows, rows_of_spark
 
 T = dt.datetime
 
-# seq, ts, symbol, category, open, high, low, close, volume
+# Made-up bars for the test: seq, ts, symbol, category, open, high, low, close, volume.
 BARS = [
     (1, T(2024, 1, 5, 14, 31), "AAA", "stocks", 101, 104, 100, 103, 20),
     (2, T(2024, 1, 5, 14, 30), "AAA", "stocks", 100, 102, 99, 101, 10),
