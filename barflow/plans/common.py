@@ -58,6 +58,16 @@ def latest_day(df: DataFrame, ts: str = "timestamp",
             .agg(F.max(F.to_date(ts))).first()[0])
 
 
+def run_day(df: DataFrame, ts: str = "timestamp") -> dt.date:
+    """Default run date: the latest day in ``df``, or today (UTC) if it is empty."""
+    return latest_day(df, ts) or dt.datetime.now(dt.timezone.utc).date()
+
+
+def run_instant(df: DataFrame, ts: str = "timestamp") -> dt.datetime:
+    """Default 'now': the newest instant in ``df``, or the current UTC time."""
+    return latest_instant(df, ts) or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def latest_instant(df: DataFrame, ts: str = "timestamp") -> dt.datetime | None:
     """Newest instant of ``ts`` as a naive UTC datetime.
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from barflow.functions.time import as_date, on_or_after_day
 from barflow.operators.candles import daily_candles
 from barflow.operators.movers import crypto_movers, session_movers
-from barflow.plans.common import begin, latest_day, latest_instant, table
+from barflow.plans.common import begin, run_day, run_instant, table
 from barflow.session import cut_lineage
 from barflow.schemas import (CANDLE_COLUMNS, CANDLE_SCHEMA, CRYPTO, MOVER_COLUMNS,
                              MOVER_SCHEMA, SESSION_CATEGORIES)
@@ -38,7 +38,7 @@ LOOKBACK_DAYS = 1
 
 
 def _as_of(hot: DataFrame, as_of) -> dt.date:
-    return as_date(as_of) if as_of is not None else latest_day(hot)
+    return as_date(as_of) if as_of is not None else run_day(hot)
 
 
 def _stage_history(spark, tables_dir, name) -> str:
@@ -203,7 +203,7 @@ def hot_table_retention(spark: SparkSession, tables_dir: str, now=None) -> DataF
     """Expire hot rows one day after their bar time."""
     begin(spark)
     hot = table(spark, tables_dir, "landed_bars")
-    now = now or latest_instant(hot)
+    now = now or run_instant(hot)
     path = stores.stage_table(spark, hot, "landed_bars", cluster_by=["symbol", "timestamp"])
     stores.expire_hot_rows(spark, path, now)
     return stores.read_hot(spark, path)
@@ -213,7 +213,7 @@ def compact_hot_table(spark: SparkSession, tables_dir: str, before=None) -> Data
     """Rewrite closed hot-table days sorted by symbol and time."""
     begin(spark)
     hot = table(spark, tables_dir, "landed_bars")
-    before = as_date(before) if before is not None else latest_day(hot)
+    before = as_date(before) if before is not None else run_day(hot)
     path = stores.stage_table(spark, hot, "landed_bars")
     stores.compact_days(spark, path, before)
     return stores.read_hot(spark, path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barflow.operators import quality
 from barflow.operators.candles import daily_candles
 from barflow.operators.universe import distinct_listings, unknown_symbols as _unknown
-from barflow.plans.common import begin, latest_day, store, table
+from barflow.plans.common import begin, run_day, store, table
 from barflow.functions.time import on_day
 
 
@@ -92,6 +92,6 @@ def live_candles(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """
     begin(spark)
     hot = table(spark, tables_dir, "landed_bars")
-    day = as_of or latest_day(hot)
+    day = as_of or run_day(hot)
     return daily_candles(hot.where(on_day("timestamp", day)), by_category=True,
                          with_bars=True)

@@ -150,9 +150,23 @@ def test_export_twice_equals_once(spark, sf001):
 def test_compaction_sorts_each_closed_day(spark, sf001):
     hot = spark.read.parquet(f"{sf001}/landed_bars.parquet")
     path = stores.stage_table(spark, hot, "hot")
-    last = jobs.latest_day(hot)
+    from barflow.plans.common import latest_day
+    last = latest_day(hot)
     stores.compact_days(spark, path, last)
     files = spark.read.parquet(path).withColumn("_f", F.input_file_name())
     for f in [r[0] for r in files.where(F.col("bar_day") < F.lit(last)).select("_f").distinct().collect()]:
         keys = [(r.symbol, r.timestamp) for r in spark.read.parquet(f).select("symbol", "timestamp").collect()]
         assert keys == sorted(keys)
+
+
+def test_jobs_on_an_empty_hot_table(spark, tmp_path, sf001):
+    """With nothing in the hot table, exports write nothing and succeed."""
+    import shutil
+    from barflow.schemas import HOT_SCHEMA
+    for name in ("session_history", "crypto_history", "candle_board", "mover_board", "listings"):
+        shutil.copy(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    spark.createDataFrame([], HOT_SCHEMA).write.parquet(str(tmp_path / "landed_bars.parquet"))
+    hist = spark.read.parquet(f"{sf001}/session_history.parquet")
+    out = jobs.export_session_day(spark, str(tmp_path))
+    assert_same_rows(rows_of_spark(out), rows_of_spark(hist), rel=0.0)
+    assert jobs.hot_table_retention(spark, str(tmp_path)).count() == 0
