@@ -161,16 +161,21 @@ def upsert_batch_writer(path: str, keys, partition_col: str, schema) -> Callable
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = cut_lineage(batch)
-        parts = [r[0] for r in new.select(partition_col).distinct().collect()]
-        if not parts:
-            return
-        old = (spark.read.schema(schema).parquet(path)
-               .where(F.col(partition_col).isin(parts)).select(*new.columns))
-        merged = old.join(new.select(*keys), keys, "left_anti").unionByName(new)
-        merged = cut_lineage(merged)
-        (merged.repartition(partition_col).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+        # The batch is used twice; cached so that it is computed once. The
+        # merged rows read the partitions they replace, so they are cut
+        # from that lineage before the overwrite.
+        new = batch.persist()
+        try:
+            parts = [r[0] for r in new.select(partition_col).distinct().collect()]
+            if not parts:
+                return
+            old = (spark.read.schema(schema).parquet(path)
+                   .where(F.col(partition_col).isin(parts)).select(*new.columns))
+            merged = cut_lineage(old.join(new.select(*keys), keys, "left_anti").unionByName(new))
+            (merged.repartition(partition_col).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+        finally:
+            new.unpersist()
     return write
 
 
