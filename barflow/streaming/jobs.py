@@ -17,6 +17,8 @@ output is complete.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from barflow.functions.aggregates import (first_by_time, last_by_time, nan_max,
                                           nan_min, nan_sum)
 from barflow.functions.codec import encode_key, encode_value
-from barflow.functions.time import utc_day
+from barflow.functions.time import ts_literal, utc_day
 from barflow.operators.messages import decode_with_meta, to_hot_bars, well_formed
 from barflow.operators.universe import bounded_broadcast, market_hours_gate
 from barflow.operators.vendor import newest_fetch_key
@@ -302,6 +304,29 @@ def with_window(newest: DataFrame) -> DataFrame:
                      "Volume").alias("value"))
 
 
+def final_watermark(query) -> dt.datetime | None:
+    """Event-time watermark the query reached (naive UTC), if it had one."""
+    progress = query.lastProgress or {}
+    wm = (progress.get("eventTime") or {}).get("watermark")
+    if not wm:
+        return None
+    t = dt.datetime.fromisoformat(wm.replace("Z", "+00:00"))
+    return t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def open_window_rows(rows: DataFrame, time_col: str, query, width_seconds: int = 60) -> DataFrame:
+    """Rows that can belong to a window the query has not emitted.
+
+    A window still open ends after the final watermark, so it starts after
+    the watermark minus one width; older rows are left out of the drain (the
+    predicate reaches the Parquet scan).
+    """
+    wm = final_watermark(query)
+    if wm is None:
+        return rows
+    return rows.where(F.col(time_col) >= ts_literal(wm - dt.timedelta(seconds=width_seconds)))
+
+
 def drain_open_windows(batch_result: DataFrame, emitted: DataFrame, keys) -> DataFrame:
     """Windows of a finished bounded replay that the stream left open.
 
