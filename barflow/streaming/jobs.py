@@ -104,7 +104,14 @@ def ingest_batch_writer(hot_path: str, rejects_path: str) -> Callable:
 
 def ingest_hot_bars(messages: DataFrame, hot_path: str, rejects_path: str,
                     checkpoint: str):
-    """Decode the topic stream and append bars to the hot table."""
+    """Decode the topic stream and append bars to the hot table.
+
+    The hot table and the rejects table are created empty if missing, so
+    they exist even before the first record arrives.
+    """
+    spark = messages.sparkSession
+    create_if_missing(spark, hot_path, INGEST_HOT_SCHEMA, [BAR_DAY, "batch_id"])
+    create_if_missing(spark, rejects_path, INGEST_REJECTS_SCHEMA, "batch_id")
     decoded = decode_with_meta(messages)
     w = decoded.writeStream.foreachBatch(ingest_batch_writer(hot_path, rejects_path))
     return run_until_caught_up(w, checkpoint, messages.sparkSession)
@@ -148,10 +155,19 @@ def dedupe_messages(messages: DataFrame, out_path: str, checkpoint: str,
 
 # -- running aggregates in update mode ---------------------------------------
 
-def create_if_missing(spark: SparkSession, path: str, schema, partition_col: str) -> None:
+def create_if_missing(spark: SparkSession, path: str, schema, partition_col) -> None:
     """Create an empty partitioned table at ``path`` unless one exists."""
+    cols = [partition_col] if isinstance(partition_col, str) else list(partition_col)
     (spark.createDataFrame([], schema).write.mode("ignore")
-     .partitionBy(partition_col).parquet(path))
+     .partitionBy(*cols).parquet(path))
+
+
+# The hot table as the ingest writes it: bars, write time, day and batch.
+INGEST_HOT_SCHEMA = ("timestamp timestamp, symbol string, open double, high double, "
+                     "low double, close double, volume double, category string, seq bigint, "
+                     "landed_at timestamp, bar_day date, batch_id bigint")
+INGEST_REJECTS_SCHEMA = ("topic string, topic_part int, log_offset bigint, "
+                         "broker_ts timestamp, raw string, batch_id bigint")
 
 
 def upsert_batch_writer(path: str, keys, partition_col: str, schema) -> Callable:

@@ -200,3 +200,12 @@ def test_live_candles_with_generous_watermark_equal_without(spark, sf001):
     jobs.run_live_candles(stream(), f"{work}/b", f"{work}/ckb", watermark="400 days")
     read = lambda p: rows_of_spark(spark.read.schema(jobs.LIVE_CANDLE_SCHEMA).parquet(p))
     assert_same_rows(read(f"{work}/b"), read(f"{work}/a"), rel=0.0)
+
+
+def test_ingest_creates_the_hot_table_before_any_record(spark):
+    src = tempfile.mkdtemp(prefix="barflow-src-")
+    work = tempfile.mkdtemp(prefix="barflow-run-")
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(src)
+    jobs.ingest_hot_bars(stream, f"{work}/hot", f"{work}/rejects", f"{work}/ck")
+    hot = spark.read.schema(jobs.INGEST_HOT_SCHEMA).parquet(f"{work}/hot")
+    assert hot.count() == 0 and "batch_id" in hot.columns
