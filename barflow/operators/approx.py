@@ -76,7 +76,16 @@ def heavy_hitters(msgs: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def stratified_sample(bars: DataFrame, fraction: float = 0.01, seed: int = 7,
-                      by: str = "category") -> DataFrame:
-    """Bernoulli sample of each stratum at ``fraction``, reproducible by seed."""
-    strata = [r[0] for r in bars.select(by).distinct().collect()]
-    return bars.sampleBy(by, {s: fraction for s in strata}, seed)
+                      by: str = "category", fractions: dict | None = None) -> DataFrame:
+    """Bernoulli sample of each stratum, reproducible by seed.
+
+    Every row is kept independently with its stratum's probability
+    (``fractions`` by stratum value, else ``fraction``), so each stratum's
+    sample size is binomial around its share. A seeded per-row draw needs
+    no prior pass to list the strata.
+    """
+    p = F.lit(float(fraction))
+    if fractions:
+        pairs = [x for k, v in fractions.items() for x in (F.lit(k), F.lit(float(v)))]
+        p = F.coalesce(F.try_element_at(F.create_map(*pairs), F.col(by)), p)
+    return bars.where(F.rand(seed) < p)
