@@ -19,67 +19,80 @@ def _daily(spark, tables_dir, with_volume=False) -> DataFrame:
 
 
 def daily_return_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close-to-close daily return per symbol over both history tables."""
     begin(spark)
     return dl.with_previous(_daily(spark, tables_dir)).select(
         "symbol", "trade_date", "day_close", "prev_close", "daily_return")
 
 
 def moving_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five- and twenty-day simple moving averages of the daily close."""
     begin(spark)
     return dl.moving_averages(_daily(spark, tables_dir))
 
 
 def bollinger_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty-day Bollinger bands (population deviation, width 2) of the daily close."""
     begin(spark)
     return dl.bollinger(_daily(spark, tables_dir))
 
 
 def rolling_volatility_20d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample deviation of the last twenty daily log returns per symbol."""
     begin(spark)
     return dl.rolling_volatility(_daily(spark, tables_dir))
 
 
 def range_breakouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days whose high or low breaks the previous twenty days' range."""
     begin(spark)
     return dl.range_breakouts(_daily(spark, tables_dir))
 
 
 def overnight_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's first open against the previous day's last close."""
     begin(spark)
     return dl.overnight_gaps(_daily(spark, tables_dir))
 
 
 def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest peak-to-trough fall of each symbol's daily close, with its dates."""
     begin(spark)
     return dl.max_drawdown(_daily(spark, tables_dir))
 
 
 def ema_daily_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty-day exponential moving average of the daily close, by recursion."""
     begin(spark)
     return recursive.ema(_daily(spark, tables_dir), span=20)
 
 
 def rsi_14(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fourteen-day relative strength index with Wilder's smoothing."""
     begin(spark)
     return recursive.rsi(_daily(spark, tables_dir), n=14)
 
 
 def realized_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intraday realized volatility from consecutive one-minute closes."""
     begin(spark)
     return dl.realized_volatility(history(spark, tables_dir))
 
 
 def vwap_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume-weighted close per symbol and UTC day."""
     begin(spark)
     return dl.vwap(history(spark, tables_dir))
 
 
 def weekly_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candle per symbol and Monday-to-Sunday UTC week."""
     begin(spark)
     return _weekly(history(spark, tables_dir))
 
 
 def intraday_resample(spark: SparkSession, tables_dir: str, width_minutes: int = 5) -> DataFrame:
+    """Bars resampled to wider epoch-aligned windows (five minutes by default)."""
     begin(spark)
     return resample(history(spark, tables_dir), width_minutes)
 
@@ -100,11 +113,13 @@ def _valid_day_prices(spark, tables_dir) -> DataFrame:
 
 
 def market_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advancers, decliners and unchanged symbols per category and day."""
     begin(spark)
     return dl.market_breadth(_valid_day_prices(spark, tables_dir))
 
 
 def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equal-weight daily index per category, chained from 100."""
     begin(spark)
     r = (_valid_day_prices(spark, tables_dir)
          .withColumn("return_pct", simple_return("close_price", "open_price"))
@@ -113,6 +128,7 @@ def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_volume_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five most traded symbols per category and day, ties kept."""
     begin(spark)
     return dl.top_volume(history(spark, tables_dir)).select(
         "category", "trade_date", "symbol", "total_volume", "volume_rank")

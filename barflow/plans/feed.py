@@ -35,42 +35,50 @@ def encode_bar_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_replayed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored (topic, partition, offset) of the topic logs once."""
     begin(spark)
     return messages.dedupe_replayed(table(spark, tables_dir, "quote_messages"))
 
 
 def message_offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offset range, replays and holes per topic partition."""
     begin(spark)
     return messages.offset_audit(table(spark, tables_dir, "quote_messages"))
 
 
 def message_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery delay of bar messages per topic and UTC day of the bar."""
     begin(spark)
     return messages.lag_report(_messages(spark, tables_dir))
 
 
 def approx_distinct_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct symbols per topic and broker day (HLL sketch)."""
     begin(spark)
     return approx.approx_distinct_symbols(table(spark, tables_dir, "quote_messages"))
 
 
 def approx_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile of delivery lag per topic."""
     begin(spark)
     return approx.lag_quantiles(_messages(spark, tables_dir))
 
 
 def heavy_hitter_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols carrying at least one percent of all keyed messages."""
     begin(spark)
     return approx.heavy_hitters(table(spark, tables_dir, "quote_messages"))
 
 
 def approx_volume_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile of bar volume per category."""
     begin(spark)
     return approx.volume_percentiles(table(spark, tables_dir, "landed_bars"))
 
 
 def stratified_bar_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                           seed: int = 7) -> DataFrame:
+    """About one percent of hot-table bars from every category, reproducible by seed."""
     begin(spark)
     return approx.stratified_sample(table(spark, tables_dir, "landed_bars"), fraction, seed)
 
@@ -88,6 +96,7 @@ def market_hours_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def poll_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's newest vendor bar per minute of fetch time."""
     begin(spark)
     return vendor.poll_snapshots(table(spark, tables_dir, "vendor_minutes"))
 

@@ -25,47 +25,56 @@ def invalid_bar_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_bar_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the hot table repeats bars per symbol, category and day: copies, re-sends, revisions."""
     begin(spark)
     return quality.duplicate_bar_report(table(spark, tables_dir, "landed_bars"))
 
 
 def resolve_revised_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest revision of every (symbol, category, bar time) in the hot table."""
     begin(spark)
     return quality.resolve_revised_bars(table(spark, tables_dir, "landed_bars"))
 
 
 def latest_bar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest bar of every symbol in the hot table, categories merged."""
     begin(spark)
     return quality.latest_bar(table(spark, tables_dir, "landed_bars"))
 
 
 def late_bar_report(spark: SparkSession, tables_dir: str,
                     cutoff_minutes: int = 0) -> DataFrame:
+    """Hot-table bars that landed after their day's export ran, per category and day."""
     begin(spark)
     return quality.late_bar_report(table(spark, tables_dir, "landed_bars"), cutoff_minutes)
 
 
 def symbol_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last bar, active days and bar counts per symbol and category."""
     begin(spark)
     return quality.symbol_activity_summary(table(spark, tables_dir, "landed_bars"))
 
 
 def feed_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest silence between consecutive bar times per symbol, category and day."""
     begin(spark)
     return quality.feed_gap_report(table(spark, tables_dir, "landed_bars"))
 
 
 def candle_board_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbol-days held more than once in the candle table, copies and variants."""
     begin(spark)
     return quality.candle_board_conflicts(table(spark, tables_dir, "candle_board"))
 
 
 def movers_board_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row, duplicate-key, stale-row, rank and return checks of the movers table."""
     begin(spark)
     return quality.movers_board_audit(table(spark, tables_dir, "mover_board"))
 
 
 def history_reload_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History days whose seq values are stored more than once."""
     begin(spark)
     return quality.history_reload_days({
         "session_history": table(spark, tables_dir, "session_history"),
@@ -73,6 +82,7 @@ def history_reload_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hot table against both history tables per category and day."""
     begin(spark)
     hist = table(spark, tables_dir, "session_history").unionByName(
         table(spark, tables_dir, "crypto_history"))
@@ -80,6 +90,7 @@ def export_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unknown_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hot-table bars whose (symbol, category) is not listed, per pair."""
     begin(spark)
     return _unknown(table(spark, tables_dir, "landed_bars"),
                     distinct_listings(table(spark, tables_dir, "listings")))
