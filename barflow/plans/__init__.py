@@ -5,5 +5,5 @@ stored tables (``landed_bars``, ``session_history``, ``crypto_history``,
 ``quote_messages``, ``vendor_minutes``, ``listings``, ``candle_board``,
 ``mover_board``), each at ``{tables_dir}/{name}.parquet``. Queries that the
 pipeline stores write their table under a fresh folder of the warehouse
-(``barflow.warehouse.dir``) and return it read back.
+(``spark.barflow.warehouse.dir``) and return it read back.
 """

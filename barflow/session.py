@@ -5,8 +5,11 @@ time zone. Storage roots come from the session configuration, so that on a
 cluster they name shared storage:
 
 * ``spark.checkpoint.dir`` -- lineage cuts and streaming checkpoints.
-* ``barflow.warehouse.dir`` -- tables the jobs write; falls back to
+* ``spark.barflow.warehouse.dir`` -- tables the jobs write; falls back to
   ``spark.sql.warehouse.dir``.
+
+Folders that a job makes for its own use are removed when the session's
+process ends: results are lazy, so they may still be read until then.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-WAREHOUSE_KEY = "barflow.warehouse.dir"
+WAREHOUSE_KEY = "spark.barflow.warehouse.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "barflow",
@@ -55,50 +58,55 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for lineage cuts, read from ``spark.checkpoint.dir``.
 
     Only when the session names none is a folder chosen, under the
-    warehouse root (shared storage wherever the warehouse is), and
-    registered for the session.
+    warehouse root (shared storage wherever the warehouse is).
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = f"{warehouse_dir(spark).rstrip('/')}/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
     return d
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """Root folder under which jobs store the tables they write."""
-    d = spark.conf.get(WAREHOUSE_KEY, None) or spark.conf.get(
-        "spark.sql.warehouse.dir", None)
-    if not d:
-        d = os.path.abspath("spark-warehouse")
-    if d.startswith("file:"):
-        d = d[len("file:"):]
+    """Root folder under which jobs store the tables they write.
+
+    Spark's own default lies in the working directory of one machine. That
+    serves a local session; on a cluster, where executors could not share
+    it, the folder must be named.
+    """
+    d = spark.conf.get(WAREHOUSE_KEY, None)
+    if d:
+        return d
+    d = spark.conf.get("spark.sql.warehouse.dir")
+    own = os.path.abspath("spark-warehouse")
+    if d.removeprefix("file:").rstrip("/") == own and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {WAREHOUSE_KEY} to a folder that all executors share")
     return d
 
 
-def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder for one run of a job.
+def new_run_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """Path of a new table in a fresh folder for one run of a job.
 
     Runs never share a folder, so a rerun or a concurrent run cannot
-    overwrite another's tables.
+    overwrite another's tables. It is removed when the session's process
+    ends.
     """
-    root = warehouse_dir(spark)
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{(root or warehouse_dir(spark)).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return f"{path}/table"
 
 
 def cut_lineage(df):
-    """Materialise ``df`` under the checkpoint folder and continue from there.
+    """Write ``df`` once under the checkpoint folder and continue from the files.
 
-    The rows are cached while the checkpoint is written, so the plan runs
-    once (an uncached reliable checkpoint computes it a second time to write
-    the files). The result reads from shared storage and survives the loss
-    of any executor; its lineage no longer reaches back to the inputs.
+    The plan runs once. Unlike a cache, the copy survives the loss of any
+    executor, takes no memory, and lets later reads pick columns.
     """
-    from pyspark import StorageLevel
-    checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    spark = df.sparkSession
+    path = new_run_dir(spark, "rows", checkpoint_dir(spark))
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -38,7 +38,7 @@ from barflow.session import cut_lineage
 HOT_BAR_COLUMNS = HISTORY_COLUMNS  # timestamp .. volume, category, seq
 
 
-STATE_PARTITIONS_KEY = "barflow.streaming.statePartitions"
+STATE_PARTITIONS_KEY = "spark.barflow.streaming.statePartitions"
 
 
 def state_partitions(spark: SparkSession) -> int:
