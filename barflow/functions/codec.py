@@ -33,13 +33,31 @@ def parse_time_text(text) -> Column:
     return F.when(t.rlike(ISO_TIME), t.try_cast("timestamp"))
 
 
-def _field_is(text: Column, field: str, token_pattern: str) -> Column:
-    return text.rlike(r'"' + field + r'"\s*:\s*' + token_pattern)
+STRICT = {"allowSingleQuotes": "false"}
+_TYPED = ", ".join(f"{name} variant" for name in ["symbol", *MEASURES])
+
+
+def _only_object(text: Column, schema: str) -> Column:
+    # A parser stops after the first value. Inside brackets, whatever follows
+    # it makes the array broken or longer than one.
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>", STRICT)
+    return F.when(F.size(found) == 1, found[0])
+
+
+def _is_string(text: Column, field: str) -> Column:
+    """Whether the payload's own ``field`` is a JSON string.
+
+    A pattern tells that for a flat object. Text with inner objects may hold
+    the name twice, and is parsed again with its types kept.
+    """
+    typed = F.schema_of_variant(_only_object(text, _TYPED)[field]) == "STRING"
+    return F.when(text.rlike(r"(?s)\{.*[{\[]"), F.coalesce(typed, F.lit(False))).otherwise(
+        text.rlike(r'"' + field + r'"\s*:\s*"'))
 
 
 def parse_payload(text) -> Column:
     """The payload struct parsed from message text (fields not yet checked)."""
-    return F.from_json(_c(text), PAYLOAD_SCHEMA)
+    return _only_object(_c(text), ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PAYLOAD_SCHEMA))
 
 
 def with_decoded(df, text_col: str, float32: bool = False, keep=None):
@@ -71,15 +89,14 @@ def decode_fields(text, float32: bool = False) -> list[Column]:
 
 def payload_fields(d: Column, t: Column, float32: bool = False) -> list[Column]:
     """Typed fields of a parsed payload ``d`` of message text ``t``."""
-    symbol = F.when(d["symbol"].isNotNull() & _field_is(t, "symbol", '"'),
+    symbol = F.when(d["symbol"].isNotNull() & _is_string(t, "symbol"),
                     d["symbol"])
     out = [symbol.alias("symbol"),
            parse_time_text(d["timestamp"]).alias("timestamp")]
     for m in MEASURES:
         x = d[m]
         special = F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
-        bare = _field_is(t, m, r"[-+]?(NaN|Infinity)")
-        v = F.when(special & ~bare, F.lit(None).cast("double")).otherwise(x)
+        v = F.when(special & _is_string(t, m), F.lit(None).cast("double")).otherwise(x)
         if float32:
             v = v.cast("float").cast("double")
         out.append(v.alias(m))
@@ -88,7 +105,8 @@ def payload_fields(d: Column, t: Column, float32: bool = False) -> list[Column]:
 
 def is_json_object(text) -> Column:
     """True when the text parses as a JSON object (``{}`` included)."""
-    return F.from_json(_c(text), "map<string,string>").isNotNull()
+    found = F.from_json(F.concat(F.lit("["), _c(text), F.lit("]")), "array<map<string,string>>", STRICT)
+    return F.coalesce((F.size(found) == 1) & found[0].isNotNull(), F.lit(False))
 
 
 def _num_text(c: Column) -> Column:

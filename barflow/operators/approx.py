@@ -7,7 +7,7 @@ size, not by the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.aggregates import is_real
@@ -75,17 +75,29 @@ def heavy_hitters(msgs: DataFrame, min_share: float = 0.01) -> DataFrame:
             .select("symbol", "approx_messages", "share"))
 
 
+def repeatable_draw(rows: DataFrame, seed: int) -> DataFrame:
+    """Add ``_draw``, uniform in [0, 1), which depends on the row and the seed only.
+
+    Rows equal in every column are numbered, so their draws are independent.
+    """
+    row = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in rows.columns])
+    numbered = rows.withColumn("_row", row).withColumn(
+        "_copy", F.row_number().over(Window.partitionBy("_row").orderBy("_row")))
+    draw = F.pmod(F.xxhash64("_row", "_copy"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return numbered.withColumn("_draw", draw).drop("_row", "_copy")
+
+
 def stratified_sample(bars: DataFrame, fraction: float = 0.01, seed: int = 7,
                       by: str = "category", fractions: dict | None = None) -> DataFrame:
     """Bernoulli sample of each stratum, reproducible by seed.
 
     Every row is kept independently with its stratum's probability
     (``fractions`` by stratum value, else ``fraction``), so each stratum's
-    sample size is binomial around its share. A seeded per-row draw needs
-    no prior pass to list the strata.
+    sample size is binomial around its share. The same rows give the same
+    sample, however they are split over files and tasks.
     """
     p = F.lit(float(fraction))
     if fractions:
         pairs = [x for k, v in fractions.items() for x in (F.lit(k), F.lit(float(v)))]
         p = F.coalesce(F.try_element_at(F.create_map(*pairs), F.col(by)), p)
-    return bars.where(F.rand(seed) < p)
+    return repeatable_draw(bars, seed).where(F.col("_draw") < p).drop("_draw")

@@ -182,8 +182,7 @@ def category_index(returns: DataFrame, base: float = 100.0) -> DataFrame:
                   F.avg("return_pct").alias("mean_return")))
     w = (Window.partitionBy("category").orderBy("trade_date")
          .rowsBetween(Window.unboundedPreceding, 0))
-    growth = F.collect_list(1 + F.col("mean_return")).over(w)
-    level = F.aggregate(growth, F.lit(base), lambda acc, x: acc * x)
+    level = base * F.product(1 + F.col("mean_return")).over(w)
     return daily.withColumn("index_level", level).select(
         "category", "trade_date", "members", "mean_return", "index_level")
 

@@ -11,21 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.session import checkpoint_dir, cut_lineage
-
-MAX_ROUNDS = 10_000
+from barflow.session import cut_lineage
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Component of each node: the smallest node name in its component."""
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = cut_lineage(both)
     labels = cut_lineage(both.select(F.col("a").alias("node")).distinct()
                          .withColumn("label", F.col("node")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         offered = (both.join(labels, both.a == labels.node)
                    .select(F.col("b").alias("node"), "label"))
         new = cut_lineage(labels.unionByName(offered).groupBy("node")

@@ -17,7 +17,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.operators.universe import bounded_broadcast
 
 BLOCK_SIZE = 64
 MIN_COMMON_DAYS = 10
@@ -30,7 +29,7 @@ def listed_returns(returns: DataFrame, pairs: DataFrame) -> DataFrame:
     """Daily returns tagged with each listed category of their symbol."""
     r = returns.where(F.col("daily_return").isNotNull()).select(
         "symbol", "trade_date", F.col("daily_return").alias("r"))
-    return r.join(bounded_broadcast(pairs), "symbol").select(
+    return r.join(pairs, "symbol").select(
         "category", "symbol", "trade_date", "r")
 
 
@@ -105,7 +104,7 @@ def correlation_pairs(listed: DataFrame, pairs: DataFrame,
     constant series on the common dates gives a NULL correlation.
     """
     blocks = symbol_blocks(pairs, block_size)
-    tagged = listed.join(bounded_broadcast(blocks), ["category", "symbol"])
+    tagged = listed.join(blocks, ["category", "symbol"])
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("_other")
     fanned = (tagged.select("*", other)
               .withColumn("g_lo", F.least("block", "_other"))

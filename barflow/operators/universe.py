@@ -1,9 +1,9 @@
 """The listed universe: tagging bars with categories, market-hours gate.
 
 The listings table is a dimension: one row per listed (symbol, category),
-growing with the number of instruments, not with bars. It is broadcast only
-after its size has been checked against a bound; past the bound the join
-falls back to a shuffle join and AQE re-plans it at run time.
+growing with the number of instruments, not with bars. Spark broadcasts it
+while its bytes are below ``spark.sql.autoBroadcastJoinThreshold``, and joins
+by shuffling beyond.
 """
 
 from __future__ import annotations
@@ -14,19 +14,6 @@ from pyspark.sql import functions as F
 from barflow.functions.time import us_market_open
 from barflow.schemas import CRYPTO, VENDOR_COLUMNS
 
-# Largest listings relation shipped to every task whole.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it provably holds at most ``max_rows`` rows.
-
-    The check stops reading after ``max_rows + 1`` rows.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def distinct_listings(listings: DataFrame) -> DataFrame:
     """Distinct (symbol, category) pairs; a listing written twice counts once."""
     return listings.select("symbol", "category").distinct()
@@ -34,7 +21,7 @@ def distinct_listings(listings: DataFrame) -> DataFrame:
 
 def tag_universe(vendor: DataFrame, pairs: DataFrame) -> DataFrame:
     """Vendor bars of listed symbols, one row per listed category."""
-    return (vendor.join(bounded_broadcast(pairs), "symbol", "inner")
+    return (vendor.join(pairs, "symbol", "inner")
             .select(*VENDOR_COLUMNS, "category"))
 
 
@@ -45,10 +32,8 @@ def market_hours_gate(tagged: DataFrame, time_col: str = "fetched_at") -> DataFr
 
 def unknown_symbols(bars: DataFrame, pairs: DataFrame) -> DataFrame:
     """Bars whose (symbol, category) is not listed, counted per pair."""
-    p = bounded_broadcast(pairs)
-    unknown = bars.join(p, ["symbol", "category"], "left_anti")
-    listed_syms = bounded_broadcast(pairs.select("symbol").distinct()
-                                    .withColumn("_listed", F.lit(True)))
+    unknown = bars.join(pairs, ["symbol", "category"], "left_anti")
+    listed_syms = pairs.select("symbol").distinct().withColumn("_listed", F.lit(True))
     agg = (unknown.groupBy("symbol", "category")
            .agg(F.count(F.lit(1)).alias("rows"),
                 F.min("timestamp").alias("first_seen"),

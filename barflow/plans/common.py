@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.functions.time import ts_literal
 from barflow.session import new_run_dir, use_utc
 from barflow.sinks.tables import write_full
 from barflow.sources.tables import read_table
@@ -39,23 +38,10 @@ def store(spark: SparkSession, df: DataFrame, name: str,
     return reader.parquet(path).select(*df.columns)
 
 
-def latest_day(df: DataFrame, ts: str = "timestamp",
-               floor: dt.date = dt.date(2000, 1, 1)) -> dt.date | None:
-    """Latest UTC date in ``df`` at or after ``floor``.
-
-    The 1970 defaults a store leaves behind are passed over. One aggregate
-    value reaches the driver.
-    """
-    lo = dt.datetime(floor.year, floor.month, floor.day)
-    # The plain maximum can be answered from Parquet footers; the filtered
-    # one is needed only when nothing is newer than the floor.
+def latest_day(df: DataFrame, ts: str = "timestamp") -> dt.date | None:
+    """Latest UTC date in ``df``; one aggregate value reaches the driver."""
     top = latest_instant(df, ts)
-    if top is None:
-        return None
-    if top >= lo:
-        return top.date()
-    return (df.where(F.col(ts) >= ts_literal(lo))
-            .agg(F.max(F.to_date(ts))).first()[0])
+    return top.date() if top else None
 
 
 def run_day(df: DataFrame, ts: str = "timestamp") -> dt.date:

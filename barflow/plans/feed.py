@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from barflow.operators import approx, messages, universe, vendor
 from barflow.plans.common import begin, store, table
 from barflow.session import new_run_dir
-from barflow.sources.tables import spread
 from barflow.sinks.tables import write_full
 
 
 def _messages(spark, tables_dir) -> DataFrame:
-    return spread(table(spark, tables_dir, "quote_messages"))
+    return table(spark, tables_dir, "quote_messages")
 
 
 def decode_bar_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

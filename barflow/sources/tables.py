@@ -52,18 +52,3 @@ def read_stream(spark: SparkSession, root: str, name: str,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(stream_glob(table_path(root, name)))
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch scan with fewer splits than cores before heavy work.
-
-    A table of few large row groups scans in few tasks; CPU-heavy per-row
-    work (JSON decoding) would then run on few cores. Only then is the scan
-    redistributed round-robin; a large table already has more splits than
-    cores and is left as it is, without a shuffle.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

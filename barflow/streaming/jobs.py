@@ -29,7 +29,7 @@ from barflow.functions.aggregates import (first_by_time, last_by_time, nan_max,
 from barflow.functions.codec import encode_key, encode_value
 from barflow.functions.time import ts_literal, utc_day
 from barflow.operators.messages import decode_with_meta, to_hot_bars, well_formed
-from barflow.operators.universe import bounded_broadcast, market_hours_gate
+from barflow.operators.universe import market_hours_gate
 from barflow.operators.vendor import newest_fetch_key
 from barflow.schemas import HISTORY_COLUMNS, MESSAGE_COLUMNS, VENDOR_COLUMNS
 from barflow.sinks.tables import BAR_DAY
@@ -298,7 +298,7 @@ def run_topic_minute_counts(messages: DataFrame, out_path: str, checkpoint: str,
 def gated_messages_stream(vendor: DataFrame, pairs: DataFrame,
                           delay: str = "10 minutes") -> DataFrame:
     """Listed, gated vendor fetches: newest per symbol, category and minute."""
-    tagged = vendor.join(bounded_broadcast(pairs), "symbol")
+    tagged = vendor.join(pairs, "symbol")
     gated = market_hours_gate(tagged)
     return minute_snapshots(gated, ("symbol", "category"), delay)
 

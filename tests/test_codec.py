@@ -144,3 +144,20 @@ def test_decode_is_one_scan_without_python(spark, sf001):
         .queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Exchange" not in plan
+
+
+def test_only_one_whole_object_decodes(spark):
+    # Made-up message texts: trailing text, several values, other quotes, inner objects.
+    good = '{"symbol":"A","timestamp":"2026-03-06 15:20:00+00:00","open":1.5}'
+    broken = [good + " xyz", good + good, good + "," + good, good.replace('"', "'"), "[" + good + "]"]
+    nested = ['{"meta":{"symbol":"x"},"symbol":7,"open":2}', '{"meta":{"open":NaN},"symbol":"B","open":"NaN"}',
+              '{"meta":{"open":"NaN"},"symbol":"C","open":NaN}', '{"note":"a { b","symbol":"D","open":3}']
+    df = spark.createDataFrame([(i, v) for i, v in enumerate([good, *broken, *nested])], "i int, v string")
+    rows = df.select("i", *decode_fields("v")).orderBy("i").collect()
+    assert (rows[0].symbol, rows[0].open) == ("A", 1.5)
+    for r in rows[1:6]:
+        assert all(getattr(r, f) is None for f in FIELDS)
+    assert (rows[6].symbol, rows[6].open) == (None, 2.0)
+    assert (rows[7].symbol, rows[7].open) == ("B", None)
+    assert rows[8].symbol == "C" and math.isnan(rows[8].open)
+    assert (rows[9].symbol, rows[9].open) == ("D", 3.0)
