@@ -42,10 +42,11 @@ from barflow.llm.components import connected_components
 from barflow.llm.shingles import mix, shingle_sets
 from barflow.session import cut_lineage
 
-SKETCH = 128          # hashes kept of each set, for estimates
-LISTED = 64           # of these, the smallest are candidates for inverted lists
-COMMON = 32           # two similar sketches share at least so many of LISTED
-MARGIN = 0.16         # an estimate this far below the threshold rules a pair out
+SKETCH = 256          # hashes kept of each set, for estimates
+LISTED = 32           # of these, the smallest are candidates for inverted lists
+COMMON = 16           # two similar sketches share at least so many of LISTED
+MARGIN = 0.11         # an estimate this far below the threshold rules a pair out
+BROADCAST_IDS = 1_000_000  # most ids that are sent to every task to pick rows; more are joined
 RARITY_BUCKETS = 1 << 20
 BLOCK = 512           # most members of a list that one task group compares
 
@@ -76,6 +77,11 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, pa.int64()))
 
 
+def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows whose ``doc_id`` is in the stored table ``ids``, without moving wide rows for few ids."""
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+
+
 def _rarity(classes: DataFrame) -> np.ndarray:
     """How many kept values fall into each of a fixed number of buckets."""
     counts = (classes.select(F.explode(F.slice("sketch", 1, LISTED)).alias("value"))
@@ -86,28 +92,24 @@ def _rarity(classes: DataFrame) -> np.ndarray:
     return np.minimum(out, np.iinfo(np.int32).max).astype(np.int32)
 
 
-def _inverted_entries(classes: DataFrame, threshold: float) -> DataFrame:
-    """(value, doc_id) for the rarest kept values of each class."""
+def _listed_values(classes: DataFrame, threshold: float) -> DataFrame:
+    """The rarest kept values of each class, ``listed``, which put it into inverted lists."""
     rarity = classes.sparkSession.sparkContext.broadcast(_rarity(classes))
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             sketches = batch.column(2)
             flat, bounds = sketches.values.to_numpy(), sketches.offsets.to_numpy()
-            values, owners = [], []
-            for i, n in enumerate(sizes):
-                kept = flat[bounds[i]:min(bounds[i + 1], bounds[i] + LISTED)]
+            listed = []
+            for i, n in enumerate(batch.column(1).to_numpy()):
+                kept = flat[bounds[i]:bounds[i + 1]]
                 shared = min(int(np.ceil(threshold * n - 1e-9)), COMMON)
                 order = np.lexsort((kept, rarity.value[kept % RARITY_BUCKETS]))
-                values.append(kept[order[:len(kept) - shared + 1]])
-                owners.append(len(values[-1]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(values) if values else np.empty(0, np.int64)),
-                 pa.array(np.repeat(ids, owners))], ["value", "doc_id"])
+                listed.append(kept[order[:len(kept) - shared + 1]])
+            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(listed)], ["doc_id", "listed"])
 
-    return (classes.select("doc_id", "n_shingles", "sketch")
-            .mapInArrow(entries, "value long, doc_id long"))
+    return (classes.select("doc_id", "n_shingles", F.slice("sketch", 1, LISTED))
+            .mapInArrow(choose, "doc_id long, listed array<long>"))
 
 
 def _shared_lists(entries: DataFrame) -> DataFrame:
@@ -132,7 +134,9 @@ def _with_both(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
 
 def _possible(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
     """Pairs whose union sketch leaves the threshold possible."""
-    both = _with_both(pairs, classes, "sketch")
+    pairs = cut_lineage(pairs)
+    wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    both = _with_both(pairs, _only(classes, wanted), "sketch")
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     common = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
     return both.where(common >= (threshold - MARGIN) * F.size(union)).select("a", "b")
@@ -146,9 +150,8 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, threshold: float,
     """
     pairs = cut_lineage(pairs.distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = (docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                         F.col(text_col).cast("string").alias("text"))
-             .join(wanted, "doc_id", "left_semi"))
+    texts = _only(docs.select(F.col(id_col).cast("long").alias("doc_id"),
+                              F.col(text_col).cast("string").alias("text")), cut_lineage(wanted))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,33 +165,40 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, threshold: float,
             .where(100 * common >= F.lit(round(100 * threshold)) * union).select("a", "b"))
 
 
-def _unconnected(shared: DataFrame, labels: DataFrame, classes: DataFrame,
+def _unconnected(shared: DataFrame, labels: DataFrame, classes: DataFrame, listed: DataFrame,
                  threshold: float) -> DataFrame:
-    """Possible pairs between different components within a list, every one compared."""
+    """Possible pairs between different components within a list, every one compared.
+
+    A pair that meets in several lists is compared in the one with the smallest value.
+    """
     rows = (shared.join(labels.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
             .select("value", "members", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     mixed = (rows.groupBy("value").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo < hi").select("value"))
     blocks = F.ceil(F.col("members") / BLOCK).cast("long")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    members = (rows.join(mixed, "value").withColumn("blocks", blocks).withColumn("own", own)
+    rows = cut_lineage(rows.join(mixed, "value"))
+    wanted = cut_lineage(rows.select("doc_id").distinct())
+    members = (rows.withColumn("blocks", blocks).withColumn("own", own)
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .select("value", "doc_id", "component", "own",
                        F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-               .join(classes.select("doc_id", "sketch"), "doc_id"))
+               .join(_only(classes, wanted).select("doc_id", "sketch"), "doc_id")
+               .join(_only(listed, wanted), "doc_id"))
 
     def compare(group: pa.Table) -> pa.Table:
         ids, parts = group["doc_id"].to_numpy(), group["component"].to_numpy()
         own, i, j = (group[c].to_numpy() for c in ("own", "i", "j"))
         sketches = [np.asarray(s).view(np.uint64) for s in group["sketch"].to_numpy()]
-        common = _common_values(sketches)
+        common, value = _common_values(sketches), group["value"][0].as_py()
+        earlier = _common_values([v[v < value] for v in map(np.asarray, group["listed"].to_numpy())]) > 0
         # Up to the smaller of two last hashes, both sketches are complete.
         whole = np.array([len(s) < SKETCH for s in sketches])
         last = np.array([s[-1] for s in sketches])
         last[whole] = np.iinfo(np.uint64).max
         reach = np.stack([np.searchsorted(s, last, "right") for s in sketches])
         least = np.where(whole[:, None] & whole[None, :], threshold - 1e-9, threshold - MARGIN)
-        a, b = np.nonzero((common >= least * (reach + reach.T - common))
+        a, b = np.nonzero((common >= least * (reach + reach.T - common)) & ~earlier
                           & (parts[:, None] != parts[None, :]) & (ids[:, None] < ids[None, :])
                           & ((own[:, None] != own[None, :]) | (i[0] == j[0])))
         return pa.table({"a": ids[a], "b": ids[b]})
@@ -224,15 +234,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8,
     leaders = (sketched.where("n_shingles > 0").groupBy("digest", "n_shingles")
                .agg(F.min("doc_id").alias("leader"), F.count("*").alias("rows")))
     leaders = cut_lineage(leaders)
-    classes = sketched.join(leaders.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi")
-    classes = cut_lineage(classes.select("doc_id", "n_shingles", "sketch"))
+    classes = _only(sketched.select("doc_id", "n_shingles", "sketch"),
+                    leaders.select(F.col("leader").alias("doc_id")))
 
-    shared = cut_lineage(_shared_lists(_inverted_entries(classes, threshold)))
+    listed = cut_lineage(_listed_values(classes, threshold))
+    shared = cut_lineage(_shared_lists(listed.select("doc_id", F.explode("listed").alias("value"))))
     first = shared.where("doc_id <> head").select(*_pairs("doc_id", "head")).distinct()
     links = cut_lineage(_confirmed(docs, _possible(first, classes, threshold),
                                    width, threshold, id_col, text_col))
     labels = connected_components(links, "a", "b")
-    more = _confirmed(docs, _unconnected(shared, labels, classes, threshold),
+    more = _confirmed(docs, _unconnected(shared, labels, classes, listed, threshold),
                       width, threshold, id_col, text_col)
     labels = connected_components(links.unionByName(more), "a", "b")
 
