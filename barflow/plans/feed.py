@@ -101,10 +101,10 @@ def poll_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_bar_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gated, per-minute newest vendor bars as messages, stored by topic."""
+    """Gated, per-minute newest vendor bars as messages, stored by topic; many tasks write a topic."""
     gated = market_hours_gate(spark, tables_dir)
     newest = vendor.newest_per_minute(gated, ["symbol", "category"])
     msgs = vendor.to_messages(newest)
     path = new_run_dir(spark, "published_messages")
-    write_full(msgs, path, "topic")
+    write_full(msgs, path, "topic", ["key", "value"], by_range=True)
     return spark.read.parquet(path).select("topic", "key", "value")

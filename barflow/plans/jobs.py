@@ -195,7 +195,7 @@ def append_candles_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = _stage_mart(spark, table(spark, tables_dir, "candle_board"),
                        "candle_board", "trade_date", ["symbol"])
     fresh = daily_candles(table(spark, tables_dir, "session_history")).select(*CANDLE_COLUMNS)
-    append(fresh, path, "trade_date")
+    append(fresh, path, "trade_date", ["symbol"])
     return stores.read_store(spark, path, CANDLE_COLUMNS, CANDLE_SCHEMA)
 
 

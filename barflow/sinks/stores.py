@@ -9,6 +9,7 @@ days they own, so their cost follows the day, not the table.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,16 +121,32 @@ def compact_days(spark: SparkSession, hot_path: str, before,
     Rows are range-partitioned on (partitions, symbol, timestamp), so every
     file covers a disjoint key range and row-group statistics skip well.
     Each rewritten partition holds the same rows as before, so a dynamic
-    overwrite replaces exactly them. No row is added or removed.
+    overwrite replaces exactly them. No row is added or removed. Days whose
+    files are still those of an earlier compaction are left alone.
     """
     b = as_date(before)
     hot = spark.read.schema(_bar_store_schema("landed_bars")).parquet(hot_path)
-    closed = cut_lineage(hot.where(F.col(BAR_DAY) < F.lit(b)))
+    record = f"{hot_path}/_compacted"  # Spark's table scans skip names with an underscore
+    spark.createDataFrame([], "file string").write.mode("ignore").parquet(record)
+    done = {r[0] for r in spark.read.schema("file string").parquet(record).collect()}
+    days = sorted({d for d, f in _day_files(hot) if d < b and f not in done})
+    if not days:
+        return
+    closed = cut_lineage(hot.where(F.col(BAR_DAY).isin(days)))
     cols = list(partition_cols)
     sorted_rows = (closed.repartitionByRange(*cols, "symbol", "timestamp")
                    .sortWithinPartitions(*cols, "symbol", "timestamp"))
     (sorted_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(hot_path))
+    hot = spark.read.schema(_bar_store_schema("landed_bars")).parquet(hot_path)
+    files = [(f,) for d, f in _day_files(hot) if d in days]
+    spark.createDataFrame(files, "file string").coalesce(1).write.mode("append").parquet(record)
+
+
+def _day_files(bars: DataFrame) -> list[tuple[dt.date, str]]:
+    """Day and name of every file of a day-partitioned table, without reading them."""
+    found = (re.search(rf"/{BAR_DAY}=(\d{{4}}-\d\d-\d\d)/(.+)$", f) for f in bars.inputFiles())
+    return [(as_date(m[1]), m[2]) for m in found if m]
 
 
 def conform_hot_records(records: DataFrame) -> DataFrame:
@@ -157,7 +174,7 @@ def conform_hot_records(records: DataFrame) -> DataFrame:
 
 def append_hot_records(records: DataFrame, hot_path: str) -> None:
     conformed = conform_hot_records(records).withColumn(BAR_DAY, utc_day("timestamp"))
-    append(conformed, hot_path, BAR_DAY)
+    append(conformed, hot_path, BAR_DAY, ["symbol", "timestamp"])
 
 
 def read_history_days(spark: SparkSession, path: str, since=None, day=None,
@@ -182,10 +199,14 @@ def read_history(spark: SparkSession, path: str, name: str = "session_history")
 def dedupe_days(spark: SparkSession, history_path: str, name: str = "session_history") -> None:
     """Keep one copy of rows repeated in every column, day by day.
 
-    Rows differing only in seq (a bar sent twice) both stay. Each day is
-    rewritten from its own distinct rows; rerunning changes nothing.
+    Rows differing only in seq (a bar sent twice) both stay. Only days that
+    hold a repeated row are rewritten, so a second run writes nothing.
     """
     h = spark.read.schema(_bar_store_schema(name)).parquet(history_path)
-    distinct = cut_lineage(h.dropDuplicates())
+    repeated = h.groupBy(*h.columns).count().where("count > 1").select(BAR_DAY).distinct()
+    days = [r[0] for r in repeated.collect()]
+    if not days:
+        return
+    distinct = cut_lineage(h.where(F.col(BAR_DAY).isin(days)).dropDuplicates())
     replace_days(spark, distinct, history_path, BAR_DAY,
                  cluster_by=["symbol", "timestamp"], by_range=True)

@@ -58,7 +58,10 @@ def write_full(df: DataFrame, path: str, partition_col: str | None = None,
     writer.parquet(path)
 
 
-def append(df: DataFrame, path: str, partition_col: str | None = None) -> None:
+def append(df: DataFrame, path: str, partition_col: str | None = None, cluster_by=()) -> None:
+    """Append rows. They are grouped by partition first, so each gets few files."""
+    if partition_col:
+        df = df.repartitionByRange(partition_col, *cluster_by)
     writer = df.write.mode("append")
     if partition_col:
         writer = writer.partitionBy(partition_col)
@@ -143,14 +146,6 @@ def overwrite_days(spark: SparkSession, rows: DataFrame | None, path: str, schem
         spark.catalog.dropTempView(view)
 
 
-def read_days_table(spark: SparkSession, path: str, columns, partition_col: str,
-                    schema=None) -> DataFrame:
-    """Read a day-partitioned table back with its own columns only."""
-    reader = spark.read
-    df = reader.parquet(path)
-    return df.select(*columns)
-
-
 def _as_date(d) -> dt.date:
     if isinstance(d, dt.datetime):
         return d.date()

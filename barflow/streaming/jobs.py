@@ -21,8 +21,9 @@ import datetime as dt
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barflow.functions.aggregates import (first_by_time, last_by_time, nan_max,
                                           nan_min, nan_sum)
@@ -31,7 +32,7 @@ from barflow.functions.time import ts_literal, utc_day
 from barflow.operators.messages import decode_with_meta, to_hot_bars, well_formed
 from barflow.operators.universe import market_hours_gate
 from barflow.operators.vendor import newest_fetch_key
-from barflow.schemas import HISTORY_COLUMNS, MESSAGE_COLUMNS, VENDOR_COLUMNS
+from barflow.schemas import HISTORY_COLUMNS, MESSAGE_COLUMNS, TABLE_SCHEMAS, VENDOR_COLUMNS
 from barflow.sinks.tables import BAR_DAY
 from barflow.session import cut_lineage
 
@@ -89,7 +90,8 @@ def ingest_batch_writer(hot_path: str, rejects_path: str) -> Callable:
                     .withColumn("landed_at", F.current_timestamp())
                     .withColumn(BAR_DAY, utc_day("timestamp"))
                     .withColumn("batch_id", F.lit(batch_id).cast("long")))
-            (bars.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (bars.repartitionByRange(BAR_DAY, "symbol", "timestamp")  # few files a day
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BAR_DAY, "batch_id").parquet(hot_path))
             rejects = (batch.where(F.col("symbol").isNull() | F.col("timestamp").isNull())
                        .select("topic", "topic_part", "log_offset", "broker_ts",
@@ -117,40 +119,62 @@ def ingest_hot_bars(messages: DataFrame, hot_path: str, rejects_path: str,
     return run_until_caught_up(w, checkpoint, messages.sparkSession)
 
 
-def late_filtered_bars(messages: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Decoded bars, dropping those behind the event-time watermark.
+def behind_watermark(decoded: DataFrame, newest_before: int | None, delay: str) -> DataFrame:
+    """Rows of ``decoded`` less the bars that come too late.
 
-    The watermark trails the newest bar time by ``delay``; the de-duplicating
-    state on (record, bar time) is what drops rows older than it, and it
-    also removes replayed copies of a record.
+    The watermark trails the newest bar time by ``delay``. It moves with
+    every minute of broker time, so the result is the same however the log is
+    cut into micro-batches. ``newest_before`` is the newest bar time of earlier
+    batches in microseconds. Records without a bar time pass.
     """
-    d = well_formed(decode_with_meta(messages))
-    return (d.withWatermark("timestamp", delay)
-            .dropDuplicates(["topic", "topic_part", "log_offset", "timestamp"]))
+    minute = F.date_trunc("minute", "broker_ts")
+    newest = decoded.groupBy(minute.alias("_minute")).agg(F.max("timestamp").alias("_newest"))
+    before = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)  # a row a minute
+    earlier = F.timestamp_micros(F.lit(newest_before).cast("long"))
+    marks = newest.select("_minute", F.greatest(F.max("_newest").over(before), earlier).alias("_mark"))
+    late = F.col("timestamp") < F.col("_mark") - F.expr(f"INTERVAL {delay}")
+    return (decoded.withColumn("_minute", minute).join(marks, "_minute", "left")
+            .where(~F.coalesce(late, F.lit(False))).select(*decoded.columns))
 
 
 def ingest_late_filtered(messages: DataFrame, hot_path: str, rejects_path: str,
                          checkpoint: str, delay: str = "10 minutes"):
-    kept = late_filtered_bars(messages, delay)
-    w = kept.writeStream.foreachBatch(ingest_batch_writer(hot_path, rejects_path))
-    return run_until_caught_up(w, checkpoint, messages.sparkSession)
+    """The ingest, dropping bars more than ``delay`` behind the newest bar time."""
+    spark = messages.sparkSession
+    create_if_missing(spark, hot_path, INGEST_HOT_SCHEMA, [BAR_DAY, "batch_id"])
+    create_if_missing(spark, rejects_path, INGEST_REJECTS_SCHEMA, "batch_id")
+    store = ingest_batch_writer(hot_path, rejects_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        newest = (batch.sparkSession.read.schema(INGEST_HOT_SCHEMA).parquet(hot_path)
+                  .where(F.col("batch_id") < batch_id).agg(F.unix_micros(F.max("timestamp"))).first()[0])
+        store(behind_watermark(batch, newest, delay), batch_id)
+
+    return run_until_caught_up(decode_with_meta(messages).writeStream.foreachBatch(write), checkpoint, spark)
 
 
 # -- de-duplication ---------------------------------------------------------
 
-def dedupe_messages(messages: DataFrame, out_path: str, checkpoint: str,
-                    delay: str = "7 days"):
+def dedupe_messages(messages: DataFrame, out_path: str, checkpoint: str):
     """Each stored (topic, topic_part, log_offset) once, first arrival kept.
 
-    Copies of a record are identical, broker time included, so the broker
-    time joins the key and the watermark on it bounds the state: a key is
-    forgotten once broker time has moved ``delay`` past it.
+    The table of passed records is the memory: each micro-batch adds the
+    records whose offset no earlier batch has stored, however late they
+    come. A batch that runs again replaces what it wrote before.
     """
-    d = (messages.withWatermark("broker_ts", delay)
-         .dropDuplicates(["topic", "topic_part", "log_offset", "broker_ts"])
-         .select(*MESSAGE_COLUMNS))
-    w = d.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return run_until_caught_up(w, checkpoint, messages.sparkSession)
+    keys = ["topic", "topic_part", "log_offset"]
+    schema = T.StructType([*TABLE_SCHEMAS["quote_messages"], T.StructField("batch_id", T.LongType())])
+    create_if_missing(messages.sparkSession, out_path, schema, "batch_id")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stored = (batch.sparkSession.read.schema(schema).parquet(out_path)
+                  .where(F.col("batch_id") < batch_id).select(*keys))
+        new = (batch.select(*MESSAGE_COLUMNS).dropDuplicates(keys).join(stored, keys, "left_anti")
+               .withColumn("batch_id", F.lit(batch_id).cast("long")))
+        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(out_path))
+
+    return run_until_caught_up(messages.writeStream.foreachBatch(write), checkpoint, messages.sparkSession)
 
 
 # -- running aggregates in update mode ---------------------------------------

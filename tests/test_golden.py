@@ -153,6 +153,9 @@ def test_compaction_sorts_each_closed_day(spark, sf001):
     from barflow.plans.common import latest_day
     last = latest_day(hot)
     stores.compact_days(spark, path, last)
+    files = set(spark.read.parquet(path).inputFiles())
+    stores.compact_days(spark, path, last)  # nothing left to do
+    assert set(spark.read.parquet(path).inputFiles()) == files
     files = spark.read.parquet(path).withColumn("_f", F.input_file_name())
     for f in [r[0] for r in files.where(F.col("bar_day") < F.lit(last)).select("_f").distinct().collect()]:
         keys = [(r.symbol, r.timestamp) for r in spark.read.parquet(f).select("symbol", "timestamp").collect()]

@@ -143,7 +143,7 @@ def test_bad_ticks_flag_planted_spike(spark):
                                      "category string, batch_id long, landed_at timestamp")
     flagged = {r.seq: r.reason for r in models.bad_ticks(df).collect()}
     assert flagged.get(100) == "price_jump" and flagged.get(150) == "high_below_low"
-    assert set(flagged) <= {100, 101, 150}
+    assert set(flagged) == {100, 150}
 
 
 def test_comovement_components_end_to_end(spark, tmp_path):

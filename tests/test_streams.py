@@ -1,5 +1,6 @@
 """Streams: restarts from the checkpoint, and final results equal batch."""
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -71,11 +72,21 @@ def test_dedupe_across_restart(spark, sf001):
     jobs.dedupe_messages(stream(), out, ck)
     _write(src, 2, chunks[1])
     jobs.dedupe_messages(stream(), out, ck)
-    got = rows_of_spark(spark.read.parquet(out))
+    got = rows_of_spark(spark.read.parquet(out).drop("batch_id"))
     want = rows_of_spark(feed.dedupe_replayed_messages(spark, sf001))
     assert_same_rows(got, want, rel=0.0)
 
 
+def test_first_arrival_is_kept_however_late(spark):
+    src, work = tempfile.mkdtemp(prefix="barflow-src-"), tempfile.mkdtemp(prefix="barflow-run-")
+    stream = lambda: spark.readStream.schema(MESSAGE_SCHEMA).parquet(src)
+    for batch in ([(1, 20)], [(2, 5), (1, 20)], [(2, 5), (3, 21)]):  # offset, day of March
+        rows = [("stocks", 0, o, b"A", b"{}", dt.datetime(2026, 3, d)) for o, d in batch]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        jobs.dedupe_messages(stream(), f"{work}/out", f"{work}/ck")
+    assert sorted(r.log_offset for r in spark.read.parquet(f"{work}/out").collect()) == [1, 2, 3]
+
+
 def _py_decoded_bars(tables):
     out = []
     for r in pq.read_table(f"{tables}/quote_messages.parquet").to_pylist():
