@@ -20,7 +20,7 @@ once. The steps for the classes:
    follow from the links.
 
 The sketch estimates have a margin of over four standard deviations, so a
-link is missed with a probability of about 1e-5; sets no larger than a
+link right at it is missed with a probability below 1e-4; sets no larger than a
 sketch are compared exactly.
 
 Defined cases: a null or empty text, or one of white space, has an empty set
