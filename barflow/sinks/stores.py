@@ -68,18 +68,31 @@ def store_days(spark: SparkSession, path: str, partition_col: str) -> list[dt.da
 
 
 def export_day(spark: SparkSession, hot: DataFrame, history_path: str, day,
-               categories) -> bool:
+               categories, keep_fuller: bool = False, add: bool = False) -> bool:
     """Replace one UTC day of a history store with the hot table's slice.
 
     The slice is every hot row of ``day`` in ``categories``, copied as is.
     An empty slice writes nothing and leaves the day as it was. Rerunning
     replaces the day with the same rows again.
+
+    With ``keep_fuller``, a stored day that holds a bar the slice lacks, as
+    after retention has trimmed the hot table, stays as it was. With ``add``,
+    the slice is appended and nothing is replaced, so a rerun stores it
+    again. Returns whether rows were written.
     """
     d = as_date(day)
     sl = (hot.where(on_day("timestamp", d) & F.col("category").isin(list(categories)))
           .select(*HISTORY_COLUMNS).withColumn(BAR_DAY, F.lit(d)))
     if sl.isEmpty():
         return False
+    if add:
+        append(sl, history_path, BAR_DAY, cluster_by=["symbol", "timestamp"])
+        return True
+    if keep_fuller:
+        stored = (spark.read.schema(_bar_store_schema("session_history")).parquet(history_path)
+                  .where(F.col(BAR_DAY) == F.lit(d)))
+        if not stored.join(sl, ["seq", "symbol", "timestamp"], "left_anti").isEmpty():
+            return False
     replace_days(spark, sl, history_path, BAR_DAY, cluster_by=["symbol", "timestamp"],
                  by_range=True)
     return True

@@ -137,6 +137,26 @@ def test_export_and_retention_slices(spark):
     assert sorted(r.seq for r in stores.read_hot(spark, hpath).collect()) == [11, 12]
 
 
+def test_export_leaves_a_fuller_day_alone(spark):
+    hot, day = history(spark), dt.date(2024, 1, 5)
+    path = stores.stage_table(spark, hot.where("false"), "hist")
+    assert stores.export_day(spark, hot, path, day, ("stocks",), keep_fuller=True)
+    full = sorted(r.seq for r in stores.read_history(spark, path).collect())
+    trimmed = hot.where("seq > 4")
+    assert not stores.export_day(spark, trimmed, path, day, ("stocks",), keep_fuller=True)
+    assert sorted(r.seq for r in stores.read_history(spark, path).collect()) == full
+    assert stores.export_day(spark, hot, path, day, ("stocks",), keep_fuller=True)
+    assert sorted(r.seq for r in stores.read_history(spark, path).collect()) == full
+
+
+def test_added_export_stores_the_day_again(spark):
+    hot = history(spark)
+    path = stores.stage_table(spark, hot.where("false"), "hist")
+    for _ in range(2):
+        assert stores.export_day(spark, hot, path, dt.date(2024, 1, 6), ("stocks",), add=True)
+    assert [r.seq for r in stores.read_history(spark, path).collect()] == [10, 10]
+
+
 def test_export_twice_equals_once(spark, sf001):
     a = rows_of_spark(jobs.export_session_day(spark, sf001))
     hot = spark.read.parquet(f"{sf001}/landed_bars.parquet")
