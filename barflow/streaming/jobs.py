@@ -53,13 +53,17 @@ def state_partitions(spark: SparkSession) -> int:
     return int(v) if v else spark.sparkContext.defaultParallelism
 
 
-def run_until_caught_up(writer, checkpoint: str, spark: SparkSession | None = None):
-    """Start a query that processes all available input, then stops.
+def run_stream(writer, checkpoint: str, spark: SparkSession | None = None, every: str | None = None):
+    """Run a query over all available input until it has caught up.
+
+    With ``every``, such as "10 seconds", the query looks for new input at
+    that interval until it is stopped, and is returned while it runs.
 
     A new query takes its state partition count from ``state_partitions``;
     a restarted one keeps the count stored in its checkpoint.
     """
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    w = writer.option("checkpointLocation", checkpoint)
+    w = w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
     if spark is None:
         q = w.start()
     else:
@@ -70,7 +74,8 @@ def run_until_caught_up(writer, checkpoint: str, spark: SparkSession | None = No
             q = w.start()
         finally:
             spark.conf.set(key, before)
-    q.awaitTermination()
+    if not every:
+        q.awaitTermination()
     return q
 
 
@@ -105,18 +110,19 @@ def ingest_batch_writer(hot_path: str, rejects_path: str) -> Callable:
 
 
 def ingest_hot_bars(messages: DataFrame, hot_path: str, rejects_path: str,
-                    checkpoint: str):
+                    checkpoint: str, every: str | None = None):
     """Decode the topic stream and append bars to the hot table.
 
     The hot table and the rejects table are created empty if missing, so
-    they exist even before the first record arrives.
+    they exist even before the first record arrives. ``every`` keeps the
+    ingest running until it is stopped; see ``run_stream``.
     """
     spark = messages.sparkSession
     create_if_missing(spark, hot_path, INGEST_HOT_SCHEMA, [BAR_DAY, "batch_id"])
     create_if_missing(spark, rejects_path, INGEST_REJECTS_SCHEMA, "batch_id")
     decoded = decode_with_meta(messages)
     w = decoded.writeStream.foreachBatch(ingest_batch_writer(hot_path, rejects_path))
-    return run_until_caught_up(w, checkpoint, messages.sparkSession)
+    return run_stream(w, checkpoint, messages.sparkSession, every)
 
 
 def behind_watermark(decoded: DataFrame, newest_before: int | None, delay: str) -> DataFrame:
@@ -150,7 +156,7 @@ def ingest_late_filtered(messages: DataFrame, hot_path: str, rejects_path: str,
                   .where(F.col("batch_id") < batch_id).agg(F.unix_micros(F.max("timestamp"))).first()[0])
         store(behind_watermark(batch, newest, delay), batch_id)
 
-    return run_until_caught_up(decode_with_meta(messages).writeStream.foreachBatch(write), checkpoint, spark)
+    return run_stream(decode_with_meta(messages).writeStream.foreachBatch(write), checkpoint, spark)
 
 
 # -- de-duplication ---------------------------------------------------------
@@ -174,7 +180,7 @@ def dedupe_messages(messages: DataFrame, out_path: str, checkpoint: str):
         (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(out_path))
 
-    return run_until_caught_up(messages.writeStream.foreachBatch(write), checkpoint, messages.sparkSession)
+    return run_stream(messages.writeStream.foreachBatch(write), checkpoint, messages.sparkSession)
 
 
 # -- running aggregates in update mode ---------------------------------------
@@ -257,7 +263,7 @@ def run_live_candles(messages: DataFrame, out_path: str, checkpoint: str,
     w = (agg.writeStream.outputMode("update")
          .foreachBatch(upsert_batch_writer(out_path, ["symbol", "category", "trade_date"],
                                            "trade_date", LIVE_CANDLE_SCHEMA)))
-    return run_until_caught_up(w, checkpoint, messages.sparkSession)
+    return run_stream(w, checkpoint, messages.sparkSession)
 
 
 def latest_prices(messages: DataFrame) -> DataFrame:
@@ -276,7 +282,7 @@ def run_latest_prices(messages: DataFrame, out_path: str, checkpoint: str):
     w = (latest_prices(messages).writeStream.outputMode("update")
          .foreachBatch(upsert_batch_writer(out_path, ["symbol", "category"], "category",
                                            LATEST_PRICE_SCHEMA)))
-    return run_until_caught_up(w, checkpoint, messages.sparkSession)
+    return run_stream(w, checkpoint, messages.sparkSession)
 
 
 # -- windows in append mode ---------------------------------------------------
@@ -297,7 +303,7 @@ def run_minute_snapshots(vendor: DataFrame, out_path: str, checkpoint: str,
                          delay: str = "10 minutes"):
     snaps = minute_snapshots(vendor, ("symbol",), delay)
     w = snaps.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return run_until_caught_up(w, checkpoint, vendor.sparkSession)
+    return run_stream(w, checkpoint, vendor.sparkSession)
 
 
 def topic_minute_counts(messages: DataFrame, delay: str = "10 minutes") -> DataFrame:
@@ -316,7 +322,7 @@ def run_topic_minute_counts(messages: DataFrame, out_path: str, checkpoint: str,
                             delay: str = "10 minutes"):
     w = (topic_minute_counts(messages, delay).writeStream.format("parquet")
          .option("path", out_path).outputMode("append"))
-    return run_until_caught_up(w, checkpoint, messages.sparkSession)
+    return run_stream(w, checkpoint, messages.sparkSession)
 
 
 def gated_messages_stream(vendor: DataFrame, pairs: DataFrame,
@@ -332,7 +338,7 @@ def run_publish(vendor: DataFrame, pairs: DataFrame, out_path: str, checkpoint:
     msgs = with_window(gated_messages_stream(vendor, pairs, delay))
     w = (msgs.writeStream.format("parquet").option("path", out_path)
          .partitionBy("topic").outputMode("append"))
-    return run_until_caught_up(w, checkpoint, vendor.sparkSession)
+    return run_stream(w, checkpoint, vendor.sparkSession)
 
 
 def with_window(newest: DataFrame) -> DataFrame:

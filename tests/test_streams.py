@@ -54,6 +54,23 @@ def test_ingest_restart_loses_and_repeats_nothing(spark, sf001):
     assert n_bad + len(got) == msgs.count()
 
 
+def test_ingest_runs_until_stopped(spark, sf001):
+    src, chunks = _split(f"{sf001}/quote_messages.parquet", 2, "broker_ts")
+    work = tempfile.mkdtemp(prefix="barflow-run-")
+    _write(src, 0, chunks[0])
+    query = jobs.ingest_hot_bars(spark.readStream.schema(MESSAGE_SCHEMA).parquet(src), f"{work}/hot",
+                                 f"{work}/rejects", f"{work}/ck", every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        _write(src, 1, chunks[1])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    stored = sum(spark.read.parquet(f"{work}/{t}").count() for t in ("hot", "rejects"))
+    assert stored == spark.read.parquet(f"{sf001}/quote_messages.parquet").count()
+
+
 def test_ingest_equals_batch_decode(spark, sf001):
     got = rows_of_spark(streams.stream_ingest_hot_bars(spark, sf001))
     msgs = spark.read.parquet(f"{sf001}/quote_messages.parquet")
