@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.components import connected_components
-from barflow.llm.shingles import mix, shingle_sets
+from barflow.llm.shingles import shingle_sets, small_batches
 from barflow.session import cut_lineage
 
 SKETCH = 256          # hashes kept of each set, for estimates
@@ -49,13 +49,14 @@ MARGIN = 0.11         # an estimate this far below the threshold rules a pair ou
 BROADCAST_IDS = 1_000_000  # most ids that are sent to every task to pick rows; more are joined
 RARITY_BUCKETS = 1 << 20
 BLOCK = 512           # most members of a list that one task group compares
+COLUMNS = 1024        # values that are counted at a time in such a group
 
 
 def sketch_texts(docs: DataFrame, width: int, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """Per row: size of the shingle set, a digest that equal sets share, the sketch."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, digests, sketches = [], [], []
             for s in shingle_sets(batch.column(1), width):
                 sizes.append(len(s))
@@ -154,7 +155,7 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, threshold: float,
                               F.col(text_col).cast("string").alias("text")), cut_lineage(wanted))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = [s.view(np.int64) for s in shingle_sets(batch.column(1), width)]
             yield pa.RecordBatch.from_arrays([batch.column(0), _lists(rows)], ["doc_id", "full"])
 
@@ -215,9 +216,9 @@ def _common_values(sketches: list[np.ndarray]) -> np.ndarray:
     column[often] = np.arange(len(often))
     column = column[place]
     common = np.zeros((len(sketches), len(sketches)), dtype=np.float32)
-    for at in range(0, len(often), 4096):
-        here = (column >= at) & (column < at + 4096)
-        held = np.zeros((len(sketches), min(4096, len(often) - at)), dtype=np.float32)
+    for at in range(0, len(often), COLUMNS):
+        here = (column >= at) & (column < at + COLUMNS)
+        held = np.zeros((len(sketches), min(COLUMNS, len(often) - at)), dtype=np.float32)
         held[owner[here], column[here] - at] = 1
         common += held @ held.T
     return common

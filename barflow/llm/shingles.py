@@ -6,7 +6,7 @@ one shingle, its whole word sequence; a text without words has none. Each
 shingle is a 64-bit hash of its words, so two different shingles of one
 corpus collide with a probability of about 2**-64 per pair.
 
-The work runs over the raw UTF-8 bytes of a record batch, a few megabytes
+The work runs over the raw UTF-8 bytes of a record batch, a part of a megabyte
 at a time, so memory does not grow with the length of a text beyond eight
 bytes a word.
 """
@@ -18,7 +18,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SEGMENT_BYTES = 1 << 20
+SEGMENT_BYTES = 1 << 18
+PART_ROWS = 512
 
 _BYTES = np.arange(256, dtype=np.uint64)
 _SPACE = np.zeros(256, dtype=bool)
@@ -39,6 +40,13 @@ _CODE = mix((np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).asty
              + np.uint64(1)) * _STEP)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a few hundred, so that results wider than texts stay small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, PART_ROWS):
+            yield batch.slice(at, PART_ROWS)
+
+
 def utf8_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the offsets of its rows; null is empty."""
     column = column.fill_null("").cast(pa.large_string())
