@@ -7,6 +7,11 @@ that slides over the string. Each step takes one character out and one in, so
 only the counts of these two change. The bar depends on the characters that
 the string uses. Placeholders and identifiers on an allow list are left alone.
 
+Paths of words are left alone, too. Slashes and dashes also occur in encoded
+keys, and addresses may end with a key, so a string with several of them is
+judged piece by piece and as a whole: what is not made of words must pass the
+same window.
+
 All of it is DataFrame expressions. Places are counted in code points.
 
 Defined cases: a null text is an empty one, without secrets. Rows with a
@@ -33,9 +38,15 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Bits a character that a random string of the class passes and words do not, narrowest class first.
 BARS = [(r"^[0-9a-fA-F]+$", 2.9), (r"^[A-Za-z0-9]+$", 3.6), (r"^[A-Za-z0-9+/_=-]+$", 3.6)]
-#: Placeholders, UUIDs, paths and dates, which look random but open nothing.
+#: Placeholders, UUIDs and dates, which look random but open nothing.
 ALLOWED = (r"(?i)example|placeholder|changeme|x{6}|0{8}|(^|[^0-9a-f])[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
-           r"|/.*/.*/|[0-9]{4}-[0-9]{2}-[0-9]{2}|--")
+           r"|[0-9]{4}-[0-9]{2}-[0-9]{2}")
+#: What may be a path or a ruled line, and what parts its pieces.
+PATH, BORDER = "/.*/.*/|--", "/+|--+"
+#: Words and numbers: whole between other characters, or runs of four and more.
+WORDS = (r"(?<![A-Za-z0-9])(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?![A-Za-z0-9])"
+         r"|[A-Z]?[a-z]{4,}|[A-Z]{4,}|[0-9]{4,}|[+/_=-]")
+WORDLESS = 0.45        # share of characters outside words, from which a piece of a path is no name
 
 _SPANS = "array<struct<start: int, kind: int, end: int>>"
 
@@ -81,9 +92,16 @@ def window_entropy(text: Column) -> Column:
 
 
 def _random(text: Column) -> Column:
-    bar = F.coalesce(*(F.when(text.rlike(letters), bits) for letters, bits in BARS))
-    mixed = text.rlike("[0-9]") & text.rlike("[A-Za-z]")
-    return F.when(mixed & ~text.rlike(ALLOWED), window_entropy(text) >= bar).otherwise(False)
+    path = text.rlike(PATH)
+
+    def judged(part: Column) -> Column:
+        bar = F.coalesce(*(F.when(part.rlike(letters), bits) for letters, bits in BARS))
+        mixed = (F.length(part) >= WINDOW) & part.rlike("[0-9]") & part.rlike("[A-Za-z]") & ~part.rlike(ALLOWED)
+        named = path & (F.length(F.regexp_replace(part, WORDS, "")) < WORDLESS * F.length(part))
+        return F.when(mixed & ~named, window_entropy(part) >= bar).otherwise(False)
+
+    whole = F.array(text)  # last, as pieces are shorter and mostly settle it
+    return F.exists(F.when(path, F.concat(F.split(text, BORDER), whole)).otherwise(whole), judged)
 
 
 def _with_spans(rows: DataFrame) -> DataFrame:
