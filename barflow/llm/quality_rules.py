@@ -3,8 +3,12 @@
 Rules look at one line at a time. A line fails if it is
 
 * badly punctuated: symbols and exclamation marks make up a tenth of it,
-* navigation: its parts are set off by bars or arrows,
-* boilerplate: it repeats a notice of web pages, or an earlier line.
+* navigation: it holds bars or arrows, at least two and one for ten words,
+* boilerplate: notices of web pages make up a tenth of its words, or it repeats
+  an earlier line.
+
+So a phrase or two do not cost a text that is stored as one long line.
+Guillemets around a quotation are no arrows.
 
 Failing lines are removed. A text that loses more than half of its characters
 is rejected, as are texts that are too short or repeat themselves.
@@ -28,6 +32,11 @@ from barflow.llm.columns import SPACE, computed, words_of
 BOILERPLATE = ("all rights reserved", "cookie policy", "privacy policy", "terms of use", "terms of service",
                "enable javascript", "click here", "sign up for", "subscribe to our", "share this", "read more",
                "lorem ipsum")
+WORD = r"[^\x20\x09-\x0D]+"
+SEPARATOR = "[|»›•]"
+#: A quotation in French or German guillemets, without bars inside.
+QUOTED = "[«‹]([^«»‹›|•]*)[»›]|[»›]([^«»‹›|•]*)[«‹]"
+MIN_SHARE = 0.1        # of a line's words, from which separators or phrases make it fail
 MIN_WORDS = 50
 MAX_REPEATED = 50      # per cent of the words that lie in repeated windows
 MAX_LOST = 0.5         # share of the characters that failing lines may hold
@@ -35,9 +44,13 @@ MAX_LOST = 0.5         # share of the characters that failing lines may hold
 
 def line_fails(line: Column) -> Column:
     marks = F.regexp_count(line, F.lit(r"[#*$%&<>!^~{}\\]"))
+    least = MIN_SHARE * F.regexp_count(line, F.lit(WORD))
+    separators = F.regexp_count(F.regexp_replace(line, QUOTED, "$1$2"), F.lit(SEPARATOR))
+    notices = "(?i)" + "|".join(BOILERPLATE)
+    phrases = F.array_join(F.regexp_extract_all(line, F.lit(notices), F.lit(0)), " ")
     return ((10 * marks >= F.length(line))
-            | line.rlike(r"[|»›•].*[|»›•]")
-            | line.rlike("(?i)" + "|".join(BOILERPLATE)))
+            | (line.rlike(f"{SEPARATOR}.*{SEPARATOR}") & (separators >= F.greatest(F.lit(2), least)))
+            | (line.rlike(notices) & (F.regexp_count(phrases, F.lit(WORD)) >= least)))
 
 
 def _repeated_places(df: DataFrame) -> DataFrame:
