@@ -146,6 +146,20 @@ def test_bad_ticks_flag_planted_spike(spark):
     assert set(flagged) == {100, 150}
 
 
+@pytest.mark.parametrize("bad", [[0, 1, 2], [50, 51], [90, 91, 92], [118, 119]])
+def test_neighbouring_bad_ticks_are_all_flagged(spark, bad):
+    """Made-up bad bars that agree with each other, in the middle and at both ends of a day."""
+    rnd = random.Random(2)
+    t0 = dt.datetime(2024, 1, 5, 14, 30)
+    rows = []
+    for i in range(120):
+        c = (900.0 if i in bad else 100.0 if i < 70 else 104.0) + rnd.gauss(0, 0.05)  # the level rises once
+        rows.append((i, t0 + dt.timedelta(minutes=i), "AAA", c, c + 0.05, c - 0.05, c, 1000.0, "stocks"))
+    df = spark.createDataFrame(rows, "seq long, timestamp timestamp, symbol string, open double, high double, "
+                                     "low double, close double, volume double, category string")
+    assert {r.seq: r.reason for r in models.bad_ticks(df).collect()} == dict.fromkeys(bad, "price_jump")
+
+
 def test_comovement_components_end_to_end(spark, tmp_path):
     """Two planted groups move together; a third symbol moves on its own."""
     from barflow.plans import research
