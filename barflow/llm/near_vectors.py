@@ -114,7 +114,8 @@ def _compare(cells: DataFrame, threshold: float) -> DataFrame:
                          "b": pa.array([None] * len(some) + edges[1].tolist(), pa.int64()),
                          "n": pa.array(count[some].astype(np.int64).tolist() + [None] * len(edges[0]), pa.int64())})
 
-    return cells.groupBy("part", "i", "j").applyInArrow(run, "a long, b long, n long")
+    cells = cells.withColumn("length", F.length("unit"))  # only vectors of one length can be compared
+    return cells.groupBy("length", "part", "i", "j").applyInArrow(run, "a long, b long, n long")
 
 
 def near_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_id",

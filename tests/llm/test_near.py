@@ -84,6 +84,13 @@ def test_vectors_equal_brute_force(spark):
     assert all(r.n_links == 0 and r.kept for r in got[len(rows):])
 
 
+def test_near_vectors_of_several_lengths(spark):
+    rows = [[1.0, 2.0, 3.0], [1.0, 2.0, 3.01], [1.0] * 8, [1.0] * 7 + [1.01], [1.0, 2.0]]
+    df = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    got = near_vectors(df).orderBy("vec_id").collect()
+    assert [(r.n_links, r.component_id) for r in got] == [(1, 0), (1, 0), (1, 2), (1, 2), (0, 4)]
+
+
 def test_large_bucket_is_compared_in_blocks(spark, monkeypatch):
     from barflow.llm import near_vectors as module
     monkeypatch.setattr(module, "BLOCK", 16)
