@@ -9,13 +9,16 @@ cluster they name shared storage:
   ``spark.sql.warehouse.dir``.
 
 Folders that a job makes for its own use are removed when the session's
-process ends: results are lazy, so they may still be read until then.
+process ends: results are lazy, so they may still be read until then. A
+function marked ``stored_result`` frees its own as soon as it returns.
 """
 
 from __future__ import annotations
 
 import os
+import threading
 import uuid
+from functools import wraps
 
 from pyspark.sql import SparkSession
 
@@ -84,6 +87,12 @@ def warehouse_dir(spark: SparkSession) -> str:
     return d
 
 
+def _folder(spark: SparkSession, path: str):
+    """A path with the file system that holds it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def new_run_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
     """Path of a new table in a fresh folder for one run of a job.
 
@@ -92,14 +101,15 @@ def new_run_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
     ends.
     """
     path = f"{(root or warehouse_dir(spark)).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folder, files = _folder(spark, path)
     files.mkdirs(folder)
     files.deleteOnExit(folder)
     return f"{path}/table"
 
 
+_running = threading.local()
+
+
 def cut_lineage(df):
     """Write ``df`` once under the checkpoint folder and continue from the files.
 
@@ -108,5 +118,33 @@ def cut_lineage(df):
     """
     spark = df.sparkSession
     path = new_run_dir(spark, "rows", checkpoint_dir(spark))
+    for made in getattr(_running, "tables", [])[-1:]:
+        made.append((spark, path.removesuffix("/table")))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_result(make):
+    """Mark a function that returns a DataFrame and cuts lineage on the way.
+
+    Its result is written when it returns, and the tables that it cut before
+    are removed then, so that a chain of such functions holds no more on disk
+    than its results.
+    """
+    @wraps(make)
+    def run(*args, **kwargs):
+        if not hasattr(_running, "tables"):
+            _running.tables = []
+        made = []
+        _running.tables.append(made)
+        try:
+            try:
+                result = make(*args, **kwargs)
+            finally:
+                _running.tables.pop()
+            return cut_lineage(result)
+        finally:
+            for spark, path in made:
+                folder, files = _folder(spark, path)
+                files.delete(folder, True)
+    return run
