@@ -21,7 +21,7 @@ def test_a_stored_result_leaves_one_table(spark):
     @stored_result
     def outer(rows):
         kept = inner(rows)
-        return cut_lineage(kept).join(inner(kept), "id")
+        return cut_lineage(kept).join(inner(kept).select("id"), "id")
 
     before = tables(spark)
     result = outer(spark.range(10))
