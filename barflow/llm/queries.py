@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.llm.exact_text import exact_duplicates
 from barflow.llm.language import identify_languages
 from barflow.llm.licenses import scan_licenses
 from barflow.llm.mixing import mix_sources
@@ -131,3 +132,8 @@ def duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all embeddings by cosine."""
     return near_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.9)
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose texts are identical but for white space."""
+    return exact_duplicates(read_table(spark, tables_dir, "documents"))
