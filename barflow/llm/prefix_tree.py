@@ -49,6 +49,7 @@ def _openings(turns: DataFrame) -> DataFrame:
     rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
                         F.xxhash64(F.lit(1), role, text).alias("t1"), F.xxhash64(F.lit(2), role, text).alias("t2"),
                         F.octet_length(text).cast("long").alias("bytes"), F.lit(1).cast("long").alias("one"))
+    rows = cut_lineage(rows)  # texts are read once, and do not move
     block = F.coalesce(F.shiftright("turn", 8), F.lit(-1 << 60))
     rows = totals_before(rows, ["conv_id"], block, ["turn", "t1", "t2"], place=(F.sum, "one", add))
     rows = rows.select("conv_id", (F.col("place") + 1).alias("depth"), "bytes",
