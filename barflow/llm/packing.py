@@ -12,7 +12,7 @@ Texts are read once, in the order of the scan. A partition holds a few
 thousand tokens in open windows, whatever its size.
 
 Defined cases: a null text is an empty one, and an empty text still takes its
-closing token. A document id that occurs in two rows is packed twice. Other
+closing token. The string of a special token is encoded as that token. A document id that occurs in two rows is packed twice. Other
 columns of the input are ignored.
 """
 
@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.tokens import encoder, read_tokenizer
+from barflow.llm.tokens import read_tokenizer, token_ids
 from barflow.session import cut_lineage
 
 END = 0                  # id that closes each text
@@ -98,12 +98,11 @@ def pack_sequences(docs: DataFrame, tokenizer: str, length: int = 1024, windows:
     model = spark.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(model.value).encode_to_numpy
         part = TaskContext.get().partitionId()
         held = Windows(length, windows, part << 32)
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py() or "", disallowed_special=())
+                ids = token_ids(model.value, text.as_py() or "", special=True)
                 ids = np.append(ids, END).astype("<u4")
                 held.add(doc, 0, ids, len(ids))
                 if len(held.done) >= 512:

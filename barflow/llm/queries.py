@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.llm.alignment import align_tokenizers
 from barflow.llm.exact_text import exact_duplicates
 from barflow.llm.language import identify_languages
 from barflow.llm.licenses import scan_licenses
@@ -29,9 +30,9 @@ SHARDS = 8
 SEQUENCE_LENGTH = 1024
 
 
-def tokenizer_path() -> str:
-    """The byte-level BPE model in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A model file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def cleaned_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,11 +108,14 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def _spans_of(kind: int) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts of the known kinds, and all places."""
     found = find_secrets(read_table(spark, tables_dir, "documents"))
-    count = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}")
-             for k in range(3)]
+    count = [_spans_of(k).alias(f"n_{KINDS[k]}") for k in range(3)]
     known = F.filter("spans", lambda s: s["kind"] < 3)
     return found.select("doc_id", *count, F.sha2(spans_text(known).cast("binary"), 256).alias("base_sha256"),
                         spans_text(F.col("spans")).alias("spans"))
@@ -137,3 +141,9 @@ def duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose texts are identical but for white space."""
     return exact_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups and links between the tokens of two tokenizers in every document."""
+    return align_tokenizers(read_table(spark, tables_dir, "documents"), tokenizer_path(),
+                            tokenizer_path("piece_bpe_32k.model"))

@@ -130,14 +130,16 @@ def test_encoder_equals_the_files_own_library():
 @pytest.mark.parametrize("length,windows", [(64, 2), (1024, 16)])
 def test_packing_round_trip(spark, length, windows):
     rng = random.Random(7)
-    texts = odd_texts()[:7] + [sentence(rng, rng.randint(1, 90)) for _ in range(200)] + ["word " * 5000]
+    texts = odd_texts() + [sentence(rng, rng.randint(1, 90)) for _ in range(200)]
+    texts += ["a<|endoftext|>b", "a" + " " * 2_000_000 + "b\n"]
     path = queries.tokenizer_path()
     pieces = pack_sequences(documents(spark, texts), path, length, windows).toPandas()
-    own, fast = {}, encoder(read_tokenizer(path))
+    own, library = {}, Tokenizer.from_file(path)
     for doc, group in pieces.sort_values("start").groupby("doc_id"):
         assert (group["start"] == group["length"].cumsum() - group["length"]).all()
         own[doc] = np.concatenate([np.frombuffer(x, "<u4") for x in group["ids"]]).tolist()
-    assert own == {i: [*fast.encode(t or ""), 0] for i, t in enumerate(texts)}
+    assert own == {i: [*library.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+    assert own[len(texts) - 2] == [64, 50256, 65, 0]
     by = pieces.sort_values("offset").groupby("sequence_id")
     assert all((g["offset"] == g["length"].cumsum() - g["length"]).all() for _, g in by)
     assert (by["length"].sum() <= length).all() and (by["length"].sum() < length).sum() <= 1
