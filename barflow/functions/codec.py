@@ -37,11 +37,15 @@ STRICT = {"allowSingleQuotes": "false"}
 _TYPED = ", ".join(f"{name} variant" for name in ["symbol", *MEASURES])
 
 
-def _only_object(text: Column, schema: str) -> Column:
-    # A parser stops after the first value. Inside brackets, whatever follows
-    # it makes the array broken or longer than one.
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>", STRICT)
-    return F.when(F.size(found) == 1, found[0])
+def _only_object(text: Column, element: str) -> Column:
+    # A parser stops after the first value. In an array with an end mark behind
+    # it, whatever follows the object breaks the array, hides the mark or moves it.
+    found = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":true}]')), f"array<{element}>", STRICT)
+    return F.when((F.size(found) == 2) & (found[1]["_end"].cast("string") == "true"), found[0])
+
+
+def _fields(schema: str) -> str:
+    return f"struct<{schema}, _end boolean>"
 
 
 def _is_string(text: Column, field: str) -> Column:
@@ -50,14 +54,15 @@ def _is_string(text: Column, field: str) -> Column:
     A pattern tells that for a flat object. Text with inner objects may hold
     the name twice, and is parsed again with its types kept.
     """
-    typed = F.schema_of_variant(_only_object(text, _TYPED)[field]) == "STRING"
+    typed = F.schema_of_variant(_only_object(text, _fields(_TYPED))[field]) == "STRING"
     return F.when(text.rlike(r"(?s)\{.*[{\[]"), F.coalesce(typed, F.lit(False))).otherwise(
         text.rlike(r'"' + field + r'"\s*:\s*"'))
 
 
 def parse_payload(text) -> Column:
     """The payload struct parsed from message text (fields not yet checked)."""
-    return _only_object(_c(text), ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PAYLOAD_SCHEMA))
+    typed = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PAYLOAD_SCHEMA)
+    return _only_object(_c(text), _fields(typed))
 
 
 def with_decoded(df, text_col: str, float32: bool = False, keep=None):
@@ -105,8 +110,7 @@ def payload_fields(d: Column, t: Column, float32: bool = False) -> list[Column]:
 
 def is_json_object(text) -> Column:
     """True when the text parses as a JSON object (``{}`` included)."""
-    found = F.from_json(F.concat(F.lit("["), _c(text), F.lit("]")), "array<map<string,string>>", STRICT)
-    return F.coalesce((F.size(found) == 1) & found[0].isNotNull(), F.lit(False))
+    return _only_object(_c(text), "map<string,string>").isNotNull()
 
 
 def _num_text(c: Column) -> Column:

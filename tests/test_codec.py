@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barflow.functions.codec import decode_fields, value_text
 from barflow.operators.messages import decode_messages, encode_bars, quarantine
 from barflow.plans import feed
+from barflow.schemas import TABLE_SCHEMAS
 from tests.helpers import assert_same_rows
 
 FIELDS = ["symbol", "timestamp", "open", "high", "low", "close", "volume"]
@@ -161,3 +162,14 @@ def test_only_one_whole_object_decodes(spark):
     assert (rows[7].symbol, rows[7].open) == ("B", None)
     assert rows[8].symbol == "C" and math.isnan(rows[8].open)
     assert (rows[9].symbol, rows[9].open) == ("D", 3.0)
+
+
+@pytest.mark.parametrize("end", ["]", "] xyz", "]]", "}", ",", ',{"symbol":"B"}', ", null"])
+def test_nothing_may_follow_the_object(spark, end):
+    good = '{"symbol":"A","timestamp":"2026-03-06 10:00:00","open":NaN}'
+    rows = [("stocks", 0, k, None, v.encode(), None) for k, v in enumerate([good, good + " \n", good + end])]
+    log = spark.createDataFrame(rows, TABLE_SCHEMAS["quote_messages"])
+    decoded = decode_messages(log).orderBy("log_offset").collect()
+    assert [r.symbol for r in decoded] == ["A", "A", None]
+    assert all(v is None for v in tuple(decoded[2])[3:])
+    assert [(r.log_offset, r.reason) for r in quarantine(log).collect()] == [(2, "bad_json")]
