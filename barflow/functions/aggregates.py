@@ -69,11 +69,11 @@ def first_by_time(value, ts="timestamp", seq="seq") -> Column:
 def last_by_time(value, ts="timestamp", seq="seq") -> Column:
     """Value of the latest row; timestamp ties go to the highest seq.
 
-    Among rows equal in time and seq a present value wins, then the
-    largest.
+    Among rows equal in time and seq a number wins over NaN and NaN over NULL,
+    then the largest.
     """
     v = _c(value)
-    return F.max_by(v, F.struct(_c(ts), _c(seq), v.isNotNull(), v))
+    return F.max_by(v, F.struct(_c(ts), _c(seq), is_real(v), v.isNotNull(), v))
 
 
 def null_safe_distinct_count(*cols) -> Column:

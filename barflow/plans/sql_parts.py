@@ -49,7 +49,7 @@ def real_min(x: str) -> str:
 
 
 FIRST_OPEN = 'first(open ORDER BY "timestamp", seq, open NULLS LAST)'
-LAST_CLOSE = 'last(close ORDER BY "timestamp", seq, close NULLS FIRST)'
+LAST_CLOSE = f'last(close ORDER BY "timestamp", seq, {real("close")}, close NULLS FIRST)'
 
 HISTORY = "(SELECT * FROM session_history UNION ALL SELECT * FROM crypto_history)"
 

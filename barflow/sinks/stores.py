@@ -51,7 +51,7 @@ DAY_PARTITIONS = (BAR_DAY,)
 INGEST_PARTITIONS = (BAR_DAY, "batch_id")
 
 
-def _bar_store_schema(name: str):
+def store_schema(name: str):
     from pyspark.sql import types as T
     base = TABLE_SCHEMAS[name]
     return T.StructType(list(base.fields) + [T.StructField(BAR_DAY, T.DateType())])
@@ -89,7 +89,7 @@ def export_day(spark: SparkSession, hot: DataFrame, history_path: str, day,
         append(sl, history_path, BAR_DAY, cluster_by=["symbol", "timestamp"])
         return True
     if keep_fuller:
-        stored = (spark.read.schema(_bar_store_schema("session_history")).parquet(history_path)
+        stored = (spark.read.schema(store_schema("session_history")).parquet(history_path)
                   .where(F.col(BAR_DAY) == F.lit(d)))
         if not stored.join(sl, ["seq", "symbol", "timestamp"], "left_anti").isEmpty():
             return False
@@ -117,7 +117,7 @@ def expire_hot_rows(spark: SparkSession, hot_path: str, now,
     # day holding the cutoff is read and filtered.
     whole = [d for d in touched if dt.datetime(d.year, d.month, d.day) + dt.timedelta(days=1) <= cutoff]
     boundary = [d for d in touched if d not in whole]
-    schema = _bar_store_schema("landed_bars")
+    schema = store_schema("landed_bars")
     cols = list(partition_cols)
     if boundary:
         hot = spark.read.schema(schema).parquet(hot_path)
@@ -138,7 +138,7 @@ def compact_days(spark: SparkSession, hot_path: str, before,
     files are still those of an earlier compaction are left alone.
     """
     b = as_date(before)
-    hot = spark.read.schema(_bar_store_schema("landed_bars")).parquet(hot_path)
+    hot = spark.read.schema(store_schema("landed_bars")).parquet(hot_path)
     record = f"{hot_path}/_compacted"  # Spark's table scans skip names with an underscore
     spark.createDataFrame([], "file string").write.mode("ignore").parquet(record)
     done = {r[0] for r in spark.read.schema("file string").parquet(record).collect()}
@@ -151,7 +151,7 @@ def compact_days(spark: SparkSession, hot_path: str, before,
                    .sortWithinPartitions(*cols, "symbol", "timestamp"))
     (sorted_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(hot_path))
-    hot = spark.read.schema(_bar_store_schema("landed_bars")).parquet(hot_path)
+    hot = spark.read.schema(store_schema("landed_bars")).parquet(hot_path)
     files = [(f,) for d, f in _day_files(hot) if d in days]
     spark.createDataFrame(files, "file string").coalesce(1).write.mode("append").parquet(record)
 
@@ -193,7 +193,7 @@ def append_hot_records(records: DataFrame, hot_path: str) -> None:
 def read_history_days(spark: SparkSession, path: str, since=None, day=None,
                       name: str = "session_history") -> DataFrame:
     """History rows of one day or of the days from ``since`` on (partition pruned)."""
-    h = spark.read.schema(_bar_store_schema(name)).parquet(path)
+    h = spark.read.schema(store_schema(name)).parquet(path)
     if day is not None:
         h = h.where(F.col(BAR_DAY) == F.lit(as_date(day)))
     if since is not None:
@@ -202,11 +202,11 @@ def read_history_days(spark: SparkSession, path: str, since=None, day=None,
 
 
 def read_hot(spark: SparkSession, hot_path: str) -> DataFrame:
-    return read_store(spark, hot_path, HOT_COLUMNS, _bar_store_schema("landed_bars"))
+    return read_store(spark, hot_path, HOT_COLUMNS, store_schema("landed_bars"))
 
 
 def read_history(spark: SparkSession, path: str, name: str = "session_history") -> DataFrame:
-    return read_store(spark, path, HISTORY_COLUMNS, _bar_store_schema(name))
+    return read_store(spark, path, HISTORY_COLUMNS, store_schema(name))
 
 
 def dedupe_days(spark: SparkSession, history_path: str, name: str = "session_history") -> None:
@@ -215,7 +215,7 @@ def dedupe_days(spark: SparkSession, history_path: str, name: str = "session_his
     Rows differing only in seq (a bar sent twice) both stay. Only days that
     hold a repeated row are rewritten, so a second run writes nothing.
     """
-    h = spark.read.schema(_bar_store_schema(name)).parquet(history_path)
+    h = spark.read.schema(store_schema(name)).parquet(history_path)
     repeated = h.groupBy(*h.columns).count().where("count > 1").select(BAR_DAY).distinct()
     days = [r[0] for r in repeated.collect()]
     if not days:
