@@ -54,3 +54,8 @@ SELECT topic, to_timestamp((epoch_us(broker_ts) // 60000000) * 60) AS window_sta
        count(DISTINCT key) AS keys
 FROM quote_messages GROUP BY 1, 2
 """
+
+LIVE_FEED_JOB_SQL = f"""
+SELECT date_trunc('second', "Datetime"), symbol, "Open", "High", "Low", "Close", "Volume", category
+FROM ({MARKET_HOURS_GATE_SQL})
+"""
