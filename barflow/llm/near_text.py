@@ -4,10 +4,10 @@ Two texts are linked when the Jaccard similarity of their word-shingle sets
 reaches a threshold. Texts with equal sets form one class and are compared
 once. The steps for the classes:
 
-1. A **sketch** keeps the smallest hashes of a set. The smallest hashes of a
-   union are found from two sketches, so sketches estimate similarity.
+1. A **sketch** keeps the smallest hashes of a set, in four bytes each. The
+   smallest hashes of a union are found from two sketches, so sketches estimate similarity.
 2. **Inverted lists** gather the classes that keep a value. Each class enters
-   its rarest values only: two similar texts share so many kept values that
+   the rarest of its very smallest values only, in full length: two similar texts share so many kept values that
    they also share one of the rarest. Passages that many texts repeat fill no
    list unless they make up most of a text.
 3. **First links.** Every member of a list is compared with one member drawn
@@ -40,13 +40,13 @@ from pyspark.sql import functions as F
 
 from barflow.llm.components import connected_components
 from barflow.llm.shingles import shingle_sets, small_batches
-from barflow.session import cut_lineage
+from barflow.session import cut_lineage, stored_result
 
-SKETCH = 256          # hashes kept of each set, for estimates
-LISTED = 32           # of these, the smallest are candidates for inverted lists
-COMMON = 16           # two similar sketches share at least so many of LISTED
-MARGIN = 0.11         # an estimate this far below the threshold rules a pair out
-BROADCAST_IDS = 1_000_000  # most ids that are sent to every task to pick rows; more are joined
+SKETCH = 128          # hashes kept of each set, for estimates
+SHORT = np.uint64(33) # bits that a hash in a sketch lacks; 31 remain
+LISTED = 32           # smallest hashes of a set, candidates for inverted lists
+COMMON = 16           # two similar sets share at least so many of LISTED
+MARGIN = 0.15         # an estimate this far below the threshold rules a pair out
 RARITY_BUCKETS = 1 << 20
 BLOCK = 512           # most members of a list that one task group compares
 COLUMNS = 1024        # values that are counted at a time in such a group
@@ -54,38 +54,34 @@ COLUMNS = 1024        # values that are counted at a time in such a group
 
 def sketch_texts(docs: DataFrame, width: int, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """Per row: size of the shingle set, a digest that equal sets share, the sketch."""
+    """Per row: size of the shingle set, a digest that equal sets share, its smallest hashes, the sketch."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            sizes, digests, sketches = [], [], []
+            sizes, digests, least, sketches = [], [], [], []
             for s in shingle_sets(batch.column(1), width):
                 sizes.append(len(s))
                 digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
-                sketches.append(s[:SKETCH].view(np.int64))
+                least.append(s[:LISTED].view(np.int64))
+                sketches.append(np.unique((s[:2 * SKETCH] >> SHORT).astype(np.int32))[:SKETCH])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 _lists(sketches)], ["doc_id", "n_shingles", "digest", "sketch"])
+                 _lists(least), _lists(sketches, pa.int32())], ["doc_id", "n_shingles", "digest", "least", "sketch"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                        F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(
-        sketch, "doc_id long, n_shingles long, digest binary, sketch array<long>")
+        sketch, "doc_id long, n_shingles long, digest binary, least array<long>, sketch array<int>")
 
 
-def _lists(rows: list[np.ndarray]) -> pa.Array:
+def _lists(rows: list[np.ndarray], values: pa.DataType = pa.int64()) -> pa.Array:
     offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
     flat = np.concatenate(rows) if rows else np.empty(0, np.int64)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, pa.int64()))
-
-
-def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows whose ``doc_id`` is in the stored table ``ids``, without moving wide rows for few ids."""
-    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, values))
 
 
 def _rarity(classes: DataFrame) -> np.ndarray:
     """How many kept values fall into each of a fixed number of buckets."""
-    counts = (classes.select(F.explode(F.slice("sketch", 1, LISTED)).alias("value"))
+    counts = (classes.select(F.explode("least").alias("value"))
               .select(F.pmod("value", F.lit(RARITY_BUCKETS)).cast("int").alias("bucket"))
               .groupBy("bucket").count().toArrow())
     out = np.zeros(RARITY_BUCKETS, dtype=np.int64)
@@ -99,8 +95,8 @@ def _listed_values(classes: DataFrame, threshold: float) -> DataFrame:
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sketches = batch.column(2)
-            flat, bounds = sketches.values.to_numpy(), sketches.offsets.to_numpy()
+            least = batch.column(2)
+            flat, bounds = least.values.to_numpy(), least.offsets.to_numpy()
             listed = []
             for i, n in enumerate(batch.column(1).to_numpy()):
                 kept = flat[bounds[i]:bounds[i + 1]]
@@ -109,7 +105,7 @@ def _listed_values(classes: DataFrame, threshold: float) -> DataFrame:
                 listed.append(kept[order[:len(kept) - shared + 1]])
             yield pa.RecordBatch.from_arrays([batch.column(0), _lists(listed)], ["doc_id", "listed"])
 
-    return (classes.select("doc_id", "n_shingles", F.slice("sketch", 1, LISTED))
+    return (classes.select("doc_id", "n_shingles", "least")
             .mapInArrow(choose, "doc_id long, listed array<long>"))
 
 
@@ -137,7 +133,7 @@ def _possible(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFra
     """Pairs whose union sketch leaves the threshold possible."""
     pairs = cut_lineage(pairs)
     wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    both = _with_both(pairs, _only(classes, wanted), "sketch")
+    both = _with_both(pairs, classes.join(wanted, "doc_id", "left_semi"), "sketch")
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     common = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
     return both.where(common >= (threshold - MARGIN) * F.size(union)).select("a", "b")
@@ -151,8 +147,8 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, threshold: float,
     """
     pairs = cut_lineage(pairs.distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = _only(docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                              F.col(text_col).cast("string").alias("text")), cut_lineage(wanted))
+    texts = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+             .join(cut_lineage(wanted), "doc_id", "left_semi"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -184,19 +180,18 @@ def _unconnected(shared: DataFrame, labels: DataFrame, classes: DataFrame, liste
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .select("value", "doc_id", "component", "own",
                        F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-               .join(_only(classes, wanted).select("doc_id", "sketch"), "doc_id")
-               .join(_only(listed, wanted), "doc_id"))
+               .join(classes.select("doc_id", "sketch").join(listed, "doc_id").join(wanted, "doc_id", "left_semi"), "doc_id"))
 
     def compare(group: pa.Table) -> pa.Table:
         ids, parts = group["doc_id"].to_numpy(), group["component"].to_numpy()
         own, i, j = (group[c].to_numpy() for c in ("own", "i", "j"))
-        sketches = [np.asarray(s).view(np.uint64) for s in group["sketch"].to_numpy()]
+        sketches = [np.asarray(s) for s in group["sketch"].to_numpy()]
         common, value = _common_values(sketches), group["value"][0].as_py()
         earlier = _common_values([v[v < value] for v in map(np.asarray, group["listed"].to_numpy())]) > 0
         # Up to the smaller of two last hashes, both sketches are complete.
         whole = np.array([len(s) < SKETCH for s in sketches])
         last = np.array([s[-1] for s in sketches])
-        last[whole] = np.iinfo(np.uint64).max
+        last[whole] = np.iinfo(np.int32).max
         reach = np.stack([np.searchsorted(s, last, "right") for s in sketches])
         least = np.where(whole[:, None] & whole[None, :], threshold - 1e-9, threshold - MARGIN)
         a, b = np.nonzero((common >= least * (reach + reach.T - common)) & ~earlier
@@ -224,6 +219,7 @@ def _common_values(sketches: list[np.ndarray]) -> np.ndarray:
     return common
 
 
+@stored_result
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per text: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
@@ -235,8 +231,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8,
     leaders = (sketched.where("n_shingles > 0").groupBy("digest", "n_shingles")
                .agg(F.min("doc_id").alias("leader"), F.count("*").alias("rows")))
     leaders = cut_lineage(leaders)
-    classes = _only(sketched.select("doc_id", "n_shingles", "sketch"),
-                    leaders.select(F.col("leader").alias("doc_id")))
+    classes = cut_lineage(sketched.select("doc_id", "n_shingles", "least", "sketch")
+                          .join(leaders.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi"))
 
     listed = cut_lineage(_listed_values(classes, threshold))
     shared = cut_lineage(_shared_lists(listed.select("doc_id", F.explode("listed").alias("value"))))
