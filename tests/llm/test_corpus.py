@@ -1,5 +1,6 @@
 """Languages, quality ranking, mixing, shards, packing and the pipeline."""
 
+import math
 import os
 import random
 import zlib
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from barflow.llm import queries
 from barflow.llm.language import identify_languages
-from barflow.llm.mixing import capped_targets, mix_sources
+from barflow.llm.mixing import balance, capped_targets, mix_sources, repeat_texts
 from barflow.llm.packing import pack_sequences
 from barflow.llm.ranking import learn_quality, score_quality
 from barflow.llm.sharding import least_cuts, shard_texts, write_shards
@@ -83,6 +84,34 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mix_sources(documents(spark, [], source=[])).count() == 0
 
 
+def test_rates_depend_on_size_and_match_a_dense_solution(spark):
+    rng = random.Random(11)
+    sizes = [rng.randint(1, 400) for _ in range(500)]
+    rows = spark.createDataFrame([("a", s, 1) for s in sizes] + [("b", s, 1) for s in sizes], "source string, size long, texts long")
+    targets = {"a": 0.4 * sum(sizes), "b": 1.7 * sum(sizes)}
+    duals = balance(rows, targets, 2)
+    for source, target in targets.items():
+        low, high = -1.0, 1.0
+        for _ in range(200):
+            middle = (low + high) / 2
+            words = sum(s * min(2.0, math.exp(min(1.0, middle * s))) for s in sizes)
+            low, high = (middle, high) if words < target else (low, middle)
+        assert duals[source] == pytest.approx(low, rel=1e-4)
+
+
+def test_repeated_rows_keep_all_columns(spark):
+    rng = random.Random(12)
+    texts = [None, ""] + [sentence(rng, rng.randint(1, 90)) for _ in range(200)]
+    docs = documents(spark, texts, source=["a"] * 202, copies=["7"] * 202, copy=["y"] * 202, size=["z"] * 202)
+    docs = docs.unionByName(docs.where("doc_id < 20")).withColumn("doc_id", F.when(F.col("doc_id") != 5, F.col("doc_id")))
+    mixed = repeat_texts(docs)
+    assert mixed.columns == docs.columns
+    words = sum(len((r.text or "").split()) for r in docs.collect())
+    rows = mixed.collect()
+    assert abs(sum(len((r.text or "").split()) for r in rows) - 1.5 * words) < 100
+    assert {(r.copies, r.copy, r.size) for r in rows} == {("7", "y", "z")} and any(r.doc_id is None for r in rows)
+
+
 def fits(sizes, capacity, shards):
     at, used = 0, 1
     for s in sizes:
