@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm.language import identify_languages
-from barflow.llm.mixing import mix_sources
+from barflow.llm.mixing import repeat_texts
 from barflow.llm.near_text import near_duplicates
 from barflow.llm.packing import pack_sequences
 from barflow.llm.queries import SEQUENCE_LENGTH, tokenizer_path
@@ -50,9 +50,7 @@ def masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    copies = cut_lineage(mix_sources(docs).where("copies > 0").select("doc_id", "copies"))
-    repeated = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return docs.join(copies, "doc_id").withColumn("copy", repeated).select(*docs.columns)
+    return repeat_texts(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
