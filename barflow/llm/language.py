@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.shingles import utf8_rows
-from barflow.session import cut_lineage
+from barflow.session import cut_lineage, stored_result
 
 FITTED = 8_000         # most texts that the trigram model is fitted on
 BUCKETS = 1 << 16
@@ -116,21 +116,23 @@ def _shares(logs: list) -> list:
     return [p / sum(parts[1:], parts[0]) for p in parts]
 
 
+@stored_result
 def identify_languages(docs: DataFrame, about: DataFrame, fitted: int = FITTED) -> DataFrame:
     """``doc_id``, ``language``, ``confidence`` and ``kept`` of every text.
 
-    ``docs`` has ``doc_id`` and ``text``. ``about`` has one row for each
-    ``doc_id``, with ``declared`` (language), ``host`` and ``suffix`` (the
+    ``docs`` has ``doc_id`` and ``text``. ``about`` tells of a ``doc_id``, once is enough, ``declared`` (language), ``host`` and ``suffix`` (the
     last part of the host's address), any of which may be null.
     """
-    about = cut_lineage(about.select(F.col("doc_id").cast("long").alias("doc_id"), "declared", "host", "suffix"))
+    about = cut_lineage(about.select(F.col("doc_id").cast("long").alias("doc_id"), "declared", "host", "suffix")
+                        .dropDuplicates(["doc_id"]))
     names, model = fit_trigrams(docs, about, fitted)
     if not names:
         return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(None).cast("string").alias("language"),
                            F.lit(0.0).alias("confidence"), F.lit(False).alias("kept"))
     all_names = [*names, None]
     own = [f"own_{k}" for k in range(len(all_names))]
-    rows = _evidence(docs, model).where("evidence IS NOT NULL").join(about, "doc_id")
+    found = cut_lineage(_evidence(docs, model))
+    rows = found.where("evidence IS NOT NULL").join(about, "doc_id", "left")
     logs = [F.col("evidence")[k] for k in range(len(own))]
     rows = cut_lineage(rows.select("*", *(s.alias(c) for s, c in zip(_shares(logs), own))))
 
@@ -165,7 +167,7 @@ def identify_languages(docs: DataFrame, about: DataFrame, fitted: int = FITTED)
               .select("doc_id", best.alias("confidence"),
                       F.get(F.array(*(F.lit(n).cast("string") for n in all_names)),
                             F.array_position("shares", best).cast("int") - 1).alias("language")))
-    return (about.select("doc_id").join(judged, "doc_id", "left")
+    return (judged.unionByName(found.where("evidence IS NULL").select("doc_id"), allowMissingColumns=True)
             .select("doc_id", "language", F.coalesce("confidence", F.lit(0.0)).alias("confidence"),
                     F.coalesce(F.col("language").isNotNull() & (F.col("confidence") >= 0.5),
                                F.lit(False)).alias("kept")))

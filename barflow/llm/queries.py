@@ -56,20 +56,23 @@ def page_addresses(pages: DataFrame) -> DataFrame:
             .select("doc_id", "page.*", F.substring_index("page.host", ".", -1).alias("suffix")))
 
 
-def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def languages_of(docs: DataFrame, pages: DataFrame) -> DataFrame:
     """Language of every document, from its text, its page's markup and its address.
 
     A document without a page brings its own declared language, and its
     source stands for the host.
     """
-    docs = read_table(spark, tables_dir, "documents")
-    pages = page_addresses(read_table(spark, tables_dir, "pages"))
-    about = (docs.select("doc_id", "lang", "source").join(pages, "doc_id", "left")
+    about = (docs.select("doc_id", "lang", "source").join(page_addresses(pages), "doc_id", "left")
              .select("doc_id", F.coalesce("declared", "lang").alias("declared"),
                      F.coalesce("host", "source").alias("host"), "suffix"))
     return identify_languages(docs.select("doc_id", "text"), about)
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document."""
+    return languages_of(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "pages"))
+
+
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     found = scan_licenses(read_table(spark, tables_dir, "documents"))

@@ -175,18 +175,28 @@ def test_packing_round_trip(spark, length, windows):
     assert pack_sequences(documents(spark, []), path).count() == 0
 
 
-def test_pipeline_stages_take_effect(spark):
+def test_repeated_ids_are_judged_each(spark):
+    rng = random.Random(13)
+    texts = [prose(rng, rng.choice(["aa", "bb"])) for _ in range(40)] + [None]
+    docs = documents(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") > 0, F.col("doc_id") % 4))
+    about = docs.select("doc_id", F.lit("aa").alias("declared"), F.lit("h").alias("host"), F.lit("s").alias("suffix"))
+    assert identify_languages(docs, about).count() == 41
+
+
+def test_pipeline_stages_take_effect(spark, scratch):
     rng = random.Random(8)
     base = [prose(rng, "aa", 80) for _ in range(40)]
     texts = base + [base[0], base[1] + " end", None, "", "token=abcdef " + prose(rng, "aa", 80)]
     docs = documents(spark, texts, lang=["aa"] * 45, source=["s"] * 45).withColumn("n_chars", F.length("text").cast("long"))
+    pages = [(1, "http://host.aa/1", "<html lang='aa'></html>")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
     for name, stage in corpus_pipeline.STAGES[:3]:
-        after = stage(spark, docs, "")
+        after = stage(spark, docs, scratch)
         assert after.columns == docs.columns, name
         docs = after
     rows = {r.doc_id: r.text for r in docs.collect()}
     assert sorted(rows) == [*range(40), 44] and rows[44].startswith("[secret] ")
-    assert corpus_pipeline.STAGES[4][1](spark, corpus_pipeline.STAGES[3][1](spark, docs, ""), "").count() > 0
+    assert corpus_pipeline.STAGES[4][1](spark, corpus_pipeline.STAGES[3][1](spark, docs, scratch), scratch).count() > 0
 
 
 def test_whole_pipeline_over_odd_tables(spark, odd):
