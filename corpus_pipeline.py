@@ -15,11 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm.language import identify_languages
 from barflow.llm.mixing import repeat_texts
 from barflow.llm.near_text import near_duplicates
 from barflow.llm.packing import pack_sequences
-from barflow.llm.queries import SEQUENCE_LENGTH, tokenizer_path
+from barflow.llm.queries import SEQUENCE_LENGTH, languages_of, tokenizer_path
 from barflow.llm.secrets import mask_secrets
 from barflow.session import cut_lineage
 from barflow.sources.tables import read_table
@@ -33,9 +32,7 @@ def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is recognised."""
-    about = docs.select("doc_id", F.col("lang").alias("declared"), F.col("source").alias("host"),
-                        F.lit(None).cast("string").alias("suffix"))
-    return _without(docs, identify_languages(docs, about))
+    return _without(docs, languages_of(docs, read_table(spark, sf_dir, "pages")))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
