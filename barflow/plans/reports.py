@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barflow.operators import quality
+from barflow.functions.time import on_day
+from barflow.operators import drift, quality
 from barflow.operators.candles import daily_candles
+from barflow.operators.movers import crypto_movers, session_movers
 from barflow.operators.universe import distinct_listings, unknown_symbols as _unknown
 from barflow.plans.common import begin, run_day, store, table
-from barflow.functions.time import on_day
+from barflow.schemas import CANDLE_COLUMNS, CRYPTO, MOVER_COLUMNS
 
 
 def bar_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,3 +111,22 @@ def live_candles(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     day = as_of or run_day(hot)
     return daily_candles(hot.where(on_day("timestamp", day)), by_category=True,
                          with_bars=True)
+
+
+def mart_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per mart and day, whether the stored candles and movers still follow from the history."""
+    begin(spark)
+    session = table(spark, tables_dir, "session_history")
+    board = table(spark, tables_dir, "mover_board")
+    is_crypto = F.col("category").eqNullSafe(CRYPTO)
+    mover_keys = ["symbol", "category", "trade_day"]
+    marts = {
+        "candles": drift.mart_drift(daily_candles(session).select(*CANDLE_COLUMNS),
+                                    table(spark, tables_dir, "candle_board"), ["symbol", "trade_date"], "trade_date"),
+        "session_movers": drift.mart_drift(session_movers(session).select(*MOVER_COLUMNS),
+                                           board.where(~is_crypto), mover_keys, "trade_day"),
+        "crypto_movers": drift.mart_drift(
+            crypto_movers(table(spark, tables_dir, "crypto_history")).select(*MOVER_COLUMNS),
+            board.where(is_crypto), mover_keys, "trade_day"),
+    }
+    return reduce(DataFrame.unionByName, (d.select(F.lit(mart).alias("mart"), "*") for mart, d in marts.items()))

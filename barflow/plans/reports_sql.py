@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB) for the hot-table reports and audits."""
 
+from barflow.plans.marts_sql import CRYPTO_TOP_MOVERS_SQL, DAILY_CANDLES_SQL, TOP_MOVERS_SQL
 from barflow.plans.sql_parts import (EPOCH_FLOOR, LATEST_HOT_DAY, SESSION_CATS,
                                      day, day_start, finite, nan, nan_max,
                                      nan_min, nan_sum, real)
@@ -197,3 +198,35 @@ SELECT symbol, category, {day(_TS)} AS trade_date,
 FROM landed_bars WHERE {day(_TS)} = {LATEST_HOT_DAY}
 GROUP BY 1, 2, 3
 """
+
+
+def _drift_sql(mart: str, fresh: str, stored: str, day: str, values: str) -> str:
+    """One mart's part of the drift report; ``fresh`` and ``stored`` are queries."""
+    same = " AND ".join(
+        f"(f.{c} IS NOT DISTINCT FROM s.{c} OR coalesce(abs(f.{c} - s.{c}) < 'inf'::DOUBLE AND "
+        f"abs(f.{c} - s.{c}) <= 1e-9 * greatest(abs(f.{c}), abs(s.{c})), false))" for c in values.split())
+    category = "''" if mart == "candles" else "category"
+    key = f"coalesce(symbol, '<none>') || '|' || coalesce({category}, '<none>') || '|' || coalesce({day}::VARCHAR, '')"
+    return f"""
+SELECT '{mart}' AS mart, day, sum(fresh)::BIGINT AS fresh_rows, sum(stored)::BIGINT AS stored_rows,
+       sum(missing)::BIGINT AS missing, sum(surplus)::BIGINT AS surplus, sum(changed)::BIGINT AS changed,
+       (sum(stored) - count(DISTINCT stored_key))::BIGINT AS repeated
+FROM (
+  WITH f AS (SELECT *, {key} AS k FROM ({fresh})), s AS (SELECT *, {key} AS k FROM ({stored}))
+  SELECT {day} AS day, 1 AS fresh, 0 AS stored, (k NOT IN (SELECT k FROM s))::INT AS missing,
+         0 AS surplus, 0 AS changed, NULL AS stored_key FROM f
+  UNION ALL
+  SELECT s.{day}, 0, 1, 0, (f.k IS NULL)::INT, (f.k IS NOT NULL AND NOT ({same}))::INT, s.k
+  FROM s LEFT JOIN f ON s.k = f.k)
+GROUP BY day"""
+
+
+_MOVER_VALUES = "open_price close_price return_pct gain_rank loss_rank"
+
+MART_DRIFT_REPORT_SQL = " UNION ALL ".join([
+    _drift_sql("candles", DAILY_CANDLES_SQL, "SELECT * FROM candle_board", "trade_date",
+               "day_low day_high day_open day_close total_volume"),
+    _drift_sql("session_movers", TOP_MOVERS_SQL,
+               "SELECT * FROM mover_board WHERE category IS DISTINCT FROM 'crypto_currency'", "trade_day", _MOVER_VALUES),
+    _drift_sql("crypto_movers", CRYPTO_TOP_MOVERS_SQL,
+               "SELECT * FROM mover_board WHERE category = 'crypto_currency'", "trade_day", _MOVER_VALUES)])
