@@ -49,8 +49,8 @@ def _window_candles(df):
     d = df.withColumn("trade_date", F.to_date("timestamp"))
     w = Window.partitionBy("symbol", "trade_date")
     asc = w.orderBy("timestamp", "seq", F.col("open").isNull(), "open")
-    desc = w.orderBy(F.desc("timestamp"), F.desc("seq"), F.col("close").isNull(),
-                     F.desc("close"))
+    desc = w.orderBy(F.desc("timestamp"), F.desc("seq"), F.col("close").isNull(), F.isnan("close"),
+                     F.desc("close"))  # a number before NaN before NULL
     d = (d.withColumn("_o", F.first("open").over(asc.rowsBetween(Window.unboundedPreceding,
                                                                   Window.unboundedFollowing)))
          .withColumn("_c", F.first("close").over(desc.rowsBetween(Window.unboundedPreceding,
