@@ -4,11 +4,12 @@ import os
 
 import pytest
 
-from barflow.plans import marts
+from barflow.plans import feed, jobs, marts, rebuild, reports, streams, upkeep
 from barflow.session import WAREHOUSE_KEY, warehouse_dir
 
 JOBS = [
     marts.agg_daily_ohlcv,
+    upkeep.candle_table_repair,
 ]
 
 
