@@ -10,6 +10,7 @@ from barflow.session import WAREHOUSE_KEY, warehouse_dir
 JOBS = [
     marts.agg_daily_ohlcv,
     upkeep.candle_table_repair,
+    upkeep.append_history_parity,
 ]
 
 
