@@ -11,6 +11,7 @@ JOBS = [
     marts.agg_daily_ohlcv,
     upkeep.candle_table_repair,
     upkeep.append_history_parity,
+    jobs.append_candles_parity,
 ]
 
 
