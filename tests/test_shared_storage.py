@@ -12,6 +12,7 @@ JOBS = [
     upkeep.candle_table_repair,
     upkeep.append_history_parity,
     jobs.append_candles_parity,
+    jobs.compact_hot_table,
 ]
 
 
