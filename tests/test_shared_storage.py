@@ -13,6 +13,7 @@ JOBS = [
     upkeep.append_history_parity,
     jobs.append_candles_parity,
     jobs.compact_hot_table,
+    jobs.crypto_daily_job,
 ]
 
 
