@@ -14,6 +14,7 @@ JOBS = [
     jobs.append_candles_parity,
     jobs.compact_hot_table,
     jobs.crypto_daily_job,
+    marts.crypto_top_movers,
 ]
 
 
