@@ -15,6 +15,7 @@ JOBS = [
     jobs.compact_hot_table,
     jobs.crypto_daily_job,
     marts.crypto_top_movers,
+    jobs.export_crypto_day,
 ]
 
 
