@@ -16,6 +16,7 @@ JOBS = [
     jobs.crypto_daily_job,
     marts.crypto_top_movers,
     jobs.export_crypto_day,
+    upkeep.history_catch_up_job,
 ]
 
 
