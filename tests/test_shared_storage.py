@@ -17,6 +17,7 @@ JOBS = [
     marts.crypto_top_movers,
     jobs.export_crypto_day,
     upkeep.history_catch_up_job,
+    jobs.export_session_day,
 ]
 
 
