@@ -18,6 +18,7 @@ JOBS = [
     jobs.export_crypto_day,
     upkeep.history_catch_up_job,
     jobs.export_session_day,
+    jobs.history_dedupe_rewrite,
 ]
 
 
