@@ -19,6 +19,7 @@ JOBS = [
     upkeep.history_catch_up_job,
     jobs.export_session_day,
     jobs.history_dedupe_rewrite,
+    reports.invalid_bar_rows,
 ]
 
 
