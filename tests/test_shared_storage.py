@@ -20,6 +20,7 @@ JOBS = [
     jobs.export_session_day,
     jobs.history_dedupe_rewrite,
     reports.invalid_bar_rows,
+    upkeep.late_bar_backfill_job,
 ]
 
 
