@@ -21,6 +21,7 @@ JOBS = [
     jobs.history_dedupe_rewrite,
     reports.invalid_bar_rows,
     upkeep.late_bar_backfill_job,
+    jobs.hot_table_retention,
 ]
 
 
