@@ -22,6 +22,7 @@ JOBS = [
     reports.invalid_bar_rows,
     upkeep.late_bar_backfill_job,
     jobs.hot_table_retention,
+    streams.live_feed_job,
 ]
 
 
