@@ -23,6 +23,7 @@ JOBS = [
     upkeep.late_bar_backfill_job,
     jobs.hot_table_retention,
     streams.live_feed_job,
+    jobs.merge_movers_board,
 ]
 
 
