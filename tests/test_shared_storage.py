@@ -24,6 +24,7 @@ JOBS = [
     jobs.hot_table_retention,
     streams.live_feed_job,
     jobs.merge_movers_board,
+    jobs.movers_refresh_job,
 ]
 
 
