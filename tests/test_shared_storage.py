@@ -25,6 +25,7 @@ JOBS = [
     streams.live_feed_job,
     jobs.merge_movers_board,
     jobs.movers_refresh_job,
+    feed.publish_bar_messages,
 ]
 
 
