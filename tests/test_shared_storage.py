@@ -26,6 +26,7 @@ JOBS = [
     jobs.merge_movers_board,
     jobs.movers_refresh_job,
     feed.publish_bar_messages,
+    feed.quarantine_bad_messages,
 ]
 
 
