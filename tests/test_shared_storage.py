@@ -27,6 +27,7 @@ JOBS = [
     jobs.movers_refresh_job,
     feed.publish_bar_messages,
     feed.quarantine_bad_messages,
+    rebuild.rebuild_from_topic_log,
 ]
 
 
