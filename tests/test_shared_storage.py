@@ -28,6 +28,7 @@ JOBS = [
     feed.publish_bar_messages,
     feed.quarantine_bad_messages,
     rebuild.rebuild_from_topic_log,
+    streams.stream_dedupe_messages,
 ]
 
 
