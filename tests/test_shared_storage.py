@@ -29,6 +29,7 @@ JOBS = [
     feed.quarantine_bad_messages,
     rebuild.rebuild_from_topic_log,
     streams.stream_dedupe_messages,
+    streams.stream_late_bar_filter,
 ]
 
 
