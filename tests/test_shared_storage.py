@@ -30,6 +30,7 @@ JOBS = [
     rebuild.rebuild_from_topic_log,
     streams.stream_dedupe_messages,
     streams.stream_late_bar_filter,
+    streams.stream_ingest_hot_bars,
 ]
 
 
