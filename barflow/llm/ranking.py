@@ -2,13 +2,16 @@
 
 A text's worth is a weighted sum of surface features. Of two texts, the one
 with the higher worth is preferred with the logistic probability of the
-difference. The weights are learned from pairs of a good and a bad labelled
+difference. The weights are learned from all pairs of a good and a bad labelled
 text by logistic loss on the differences of their features. A quantile of the
 labelled texts' worths, the share of bad ones among them, then becomes the
 score 0.5.
 
-The weights are fitted on the driver from a bounded number of labelled texts.
-Features and scores are computed where the texts are, over whole texts.
+Pairs are never listed. Texts of nearly equal worth meet the other texts with
+nearly equal probabilities, so each step of the fit needs only the sums of the
+features, and of their products, over narrow ranges of worth. Tasks sum all
+labelled texts; the driver solves for eleven weights. Features and scores are
+computed where the texts are, over whole texts.
 
 Defined cases: null and empty texts have all counts zero and are scored like
 any other. Null labels are ignored. If either label is missing, no pair
@@ -26,14 +29,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.shingles import row_words
+from barflow.session import cut_lineage
 
-LABELLED = 20_000      # most labelled texts that the fit uses
-PAIRS = 100_000        # preference pairs drawn from them
+RANGE = 0.02           # width of the ranges of worth whose texts are summed
+FARTHEST = 25.0        # worths beyond count as this when ranges are formed
+FEW = 10_000           # values that the driver sorts to find one of a given rank
 _KIND = np.zeros(256, dtype=np.uint8)
 for _kind, _letters in enumerate((b"#*$%&<>@^~_=+", b"|", b"!?", b".,;:", b"0123456789",
                                   bytes(range(65, 91)), b" \t\n\v\f\r"), start=1):
     _KIND[list(_letters)] = _kind
 N_FEATURES = 11
+_UPPER = np.triu_indices(N_FEATURES)
+_SUMS = ["n", *(f"s{k}" for k in range(N_FEATURES + len(_UPPER[0])))]
 
 
 def features(column: pa.Array) -> np.ndarray:
@@ -65,29 +72,94 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(self.worth(x) - self.threshold, -50, 50)))
 
 
-def fit_ranking(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, penalty: float = 1e-3,
-                seed: int = 0) -> Ranking:
-    """Fit weights by Newton's method on pairs of a good and a bad row of ``x``."""
-    if not len(x) or good.all() or not good.any():
-        return Ranking(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES))
-    model = Ranking(x.mean(0), x.std(0) + 1e-9, np.zeros(x.shape[1]))
-    z = (x - model.centre) / model.scale
-    draw = np.random.default_rng(seed)
-    ahead = z[draw.choice(np.flatnonzero(good), pairs)] - z[draw.choice(np.flatnonzero(~good), pairs)]
+def _range_sums(table: DataFrame, model: Ranking) -> tuple[np.ndarray, np.ndarray]:
+    """Sums over the good and the bad texts in each range of worth.
+
+    A row holds the number of texts, the sums of their scaled features and
+    those of the products of each two features.
+    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            z = (_matrix(batch.column(0)) - model.centre) / model.scale
+            place = np.floor(np.clip(z @ model.weights, -FARTHEST, FARTHEST) / RANGE).astype(np.int64)
+            good = batch.column(1).to_numpy(zero_copy_only=False)
+            keys, row = np.unique(2 * place + good, return_inverse=True)
+            values = np.column_stack([np.ones(len(z)), z, z[:, _UPPER[0]] * z[:, _UPPER[1]]])
+            sums = [np.bincount(row, column, len(keys)) for column in values.T]
+            yield pa.RecordBatch.from_arrays([pa.array(keys), *map(pa.array, sums)], ["key", *_SUMS])
+
+    parts = table.select("features", "good").mapInArrow(add, ", ".join(["key long", *(f"{c} double" for c in _SUMS)]))
+    rows = parts.groupBy("key").agg(*(F.sum(c).alias(c) for c in _SUMS)).toArrow().sort_by("key")
+    good = rows["key"].to_numpy() % 2 == 1
+    sums = np.column_stack([rows[c].to_numpy() for c in _SUMS])
+    return sums[good], sums[~good]
+
+
+def _products(sums: np.ndarray) -> np.ndarray:
+    """The symmetric matrix whose upper half ends a row of sums."""
+    out = np.zeros((N_FEATURES, N_FEATURES))
+    out[_UPPER] = sums[1 + N_FEATURES:]
+    return out + out.T - np.diag(out.diagonal())
+
+
+def _step(good: np.ndarray, bad: np.ndarray, weights: np.ndarray, penalty: float) -> np.ndarray:
+    """Newton step of the loss over all pairs of a good and a bad text."""
+    n_good, n_bad, x_good, x_bad = good[:, 0], bad[:, 0], good[:, 1:1 + N_FEATURES], bad[:, 1:1 + N_FEATURES]
+    ahead = (x_good @ weights / n_good)[:, None] - x_bad @ weights / n_bad
+    p = 1 / (1 + np.exp(-np.clip(ahead, -50, 50)))
+    pairs, spread = n_good.sum() * n_bad.sum(), p * (1 - p)
+    slope = ((1 - p) @ n_bad @ x_good - n_good @ (1 - p) @ x_bad) / pairs - penalty * weights
+    cross = x_good.T @ spread @ x_bad
+    curve = (_products(spread @ n_bad @ good) + _products(n_good @ spread @ bad) - cross - cross.T) / pairs
+    return np.linalg.solve(curve + penalty * np.eye(N_FEATURES), slope)
+
+
+def _of_rank(rows: DataFrame, column: str, rank: int) -> float:
+    """The value that ``rank`` others precede in ascending order.
+
+    Counts in a thousand ranges show which one holds it, until few values are left.
+    """
+    n, low, high = rows.agg(F.count(column), F.min(column), F.max(column)).first()
+    while n > FEW and low < high:
+        place = F.least(F.floor((F.col(column) - low) / ((high - low) / 1000)), F.lit(999))
+        for _, n, low, high in (rows.groupBy(place.alias("place"))
+                                .agg(F.count(column), F.min(column), F.max(column)).orderBy("place").collect()):
+            if rank < n:
+                break
+            rank -= n
+        rows = rows.where(F.col(column).between(low, high))
+    return low if low == high else sorted(r[0] for r in rows.select(column).collect())[rank]
+
+
+def fit_ranking(table: DataFrame, penalty: float = 1e-3) -> Ranking:
+    """Fit weights by Newton's method on all rows of ``features`` and ``good``."""
+    model = Ranking(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES))
+    each = [F.col("features")[k] for k in range(N_FEATURES)]
+    n, n_bad, *moments = table.agg(F.count("*"), F.count_if(~F.col("good")), *map(F.avg, each),
+                                   *map(F.stddev_pop, each)).first()
+    if n_bad in (0, n):
+        return model
+    model.centre, model.scale = np.array(moments[:N_FEATURES]), np.array(moments[N_FEATURES:]) + 1e-9
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(ahead @ model.weights, -50, 50)))
-        slope = ahead.T @ (1 - p) / pairs - penalty * model.weights
-        curve = (ahead * (p * (1 - p))[:, None]).T @ ahead / pairs + penalty * np.eye(z.shape[1])
-        step = np.linalg.solve(curve, slope)
+        step = _step(*_range_sums(table, model), model.weights, penalty)
         model.weights = model.weights + step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3:  # the next one would be about its square
             break
-    worth = np.sort(model.worth(x))
-    below = int((~good).sum())  # the quantile lies between the last bad and the first good rank
-    model.threshold = float((worth[below - 1] + worth[below]) / 2)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(model.worth(_matrix(batch.column(0))))], ["worth"])
+
+    worths = cut_lineage(table.select("features").mapInArrow(judge, "worth double"))
+    # The quantile lies between the last bad and the first good rank.
+    model.threshold = (_of_rank(worths, "worth", n_bad - 1) + _of_rank(worths, "worth", n_bad)) / 2
     return model
 
 
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(-1, N_FEATURES)
+
+
 def _with_features(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,20 +173,17 @@ def _with_features(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .mapInArrow(compute, "doc_id long, features array<double>"))
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED,
-                  id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "quality") -> Ranking:
-    """Fit on at most ``labelled`` labelled texts, drawn by a hash of their ids."""
-    drawn = (labels.where(F.col(label_col).isNotNull())
-             .select(F.col(id_col), F.col(label_col).cast("double").alias("label"))
-             .orderBy(F.xxhash64(id_col), id_col).limit(labelled))
-    rows = drawn.collect()
-    known = docs.sparkSession.createDataFrame([(r[0], r[1]) for r in rows], "doc_id long, label double")
-    texts = docs.join(F.broadcast(known.select(F.col("doc_id").alias(id_col))), id_col, "left_semi")
-    table = (_with_features(texts, id_col, text_col).join(F.broadcast(known), "doc_id")
-             .orderBy("doc_id").toArrow())
-    x = np.array(table["features"].to_pylist(), dtype=np.float64).reshape(-1, N_FEATURES)
-    return fit_ranking(x, table["label"].to_numpy() > 0.5)
+def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
+                  text_col: str = "text", label_col: str = "quality") -> Ranking:
+    """Fit on all labelled texts.
+
+    Labels join the features, not the texts, so no text is moved.
+    """
+    known = (labels.where(F.col(label_col).isNotNull())
+             .select(F.col(id_col).cast("long").alias("doc_id"),
+                     (F.col(label_col).cast("double") > 0.5).alias("good")))
+    table = _with_features(docs, id_col, text_col).join(known, "doc_id").select("features", "good")
+    return fit_ranking(cut_lineage(table))
 
 
 def score_quality(docs: DataFrame, model: Ranking, id_col: str = "doc_id",

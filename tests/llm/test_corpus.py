@@ -16,7 +16,7 @@ from barflow.llm import queries
 from barflow.llm.language import identify_languages
 from barflow.llm.mixing import balance, capped_targets, mix_sources, repeat_texts
 from barflow.llm.packing import pack_sequences
-from barflow.llm.ranking import learn_quality, score_quality
+from barflow.llm.ranking import N_FEATURES, fit_ranking, learn_quality, score_quality
 from barflow.llm.sharding import least_cuts, shard_texts, write_shards
 from barflow.llm.tokens import encoder, read_tokenizer
 from tests.llm.texts import documents, odd_texts, sentence
@@ -66,6 +66,24 @@ def test_quality_on_held_out_texts(spark):
     assert {r.score for r in score_quality(docs, one).collect()} == {0.5}
 
 
+def test_quality_is_learned_from_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    good = rng.random(30_000) < 0.6
+    x = rng.normal(size=(len(good), N_FEATURES)) + 0.4 * good[:, None] * (np.arange(N_FEATURES) % 3)
+    table = spark.createDataFrame(pd.DataFrame({"features": list(x), "good": good}))
+    few = table.limit(600).toPandas()
+    part, labels = np.stack(few["features"]), few["good"].to_numpy()
+    model = fit_ranking(spark.createDataFrame(few))
+    z = (part - model.centre) / model.scale
+    ahead = (z[labels][:, None] - z[~labels]).reshape(-1, N_FEATURES)  # every pair
+    slope = (ahead / (1 + np.exp(ahead @ model.weights))[:, None]).mean(0) - 1e-3 * model.weights
+    assert np.abs(slope).max() < 1e-4
+    model = fit_ranking(table)
+    np.testing.assert_allclose(model.centre, x.mean(0), atol=1e-9)
+    worth = np.sort(model.worth(x))
+    assert worth[(~good).sum() - 1] <= model.threshold <= worth[(~good).sum()]
+
+
 def test_targets_stop_at_the_cap():
     got = capped_targets({"a": 10, "b": 100, None: 0}, {"a": 5, "b": 2, None: 1}, 165, 2)
     assert got == {"a": 20, "b": 145, None: 0}
