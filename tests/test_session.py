@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,3 +42,13 @@ def test_a_failed_run_leaves_no_table(spark):
     assert tables(spark) == before
     cut_lineage(spark.range(3))  # a table of no such function stays
     assert len(tables(spark) - before) == 1
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    rows = cut_lineage(texts.mapInArrow(sizes, "bytes long")).collect()
+    assert sum(r.bytes for r in rows) >= 30_000_000 and max(r.bytes for r in rows) < 5_000_000
