@@ -100,3 +100,28 @@ def test_large_bucket_is_compared_in_blocks(spark, monkeypatch):
     got = near_vectors(df).collect()
     assert all(r.n_links == 99 and r.component_id == 0 for r in got)
     assert near_vectors(df.limit(0)).count() == 0
+
+
+def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
+    from barflow.llm import near_text as module
+    monkeypatch.setattr(module, "BLOCK", 8)
+    rng = random.Random(3)
+    base = sentence(rng, 300).split()
+    texts = [edited(rng, base, k) for k in (2, 9) for _ in range(40)]  # close copies, and some around the threshold
+    sets = [shingles(t, 5) for t in texts]
+    links = [(i, j) for i in range(len(texts)) for j in range(i)
+             if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    rows = near_duplicates(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.component_id for r in rows] == smallest_reachable(len(texts), links)
+
+
+def test_texts_below_the_threshold_cost_a_row_each(spark):
+    """A dense group without links leaves its block as members, not as pairs."""
+    from barflow.llm import near_text as module
+    rng = random.Random(4)
+    base = sentence(rng, 400).split()
+    docs = documents(spark, [edited(rng, base, 12) for _ in range(60)])
+    sketched = module.sketch_texts(docs, 5)
+    shared = spark.createDataFrame([(1, i, 1, 0) for i in range(60)], "value long, doc_id long, blocks long, head long")
+    found = module._candidates(module._within_blocks(shared), shared, sketched, 0.8)
+    assert 0 < found.count() <= 60
